@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Options under which ';'-separated text keeps semicolons, quotes, line
-# breaks, outer spaces, empty strings and NULLs apart.
-DELIMITED_OPTIONS = {
-    "sep": ";",
+# CSV options under which text keeps separators, quotes, line breaks and
+# outer spaces. NULL is written as an empty unquoted field and the empty string
+# as a quoted "", so on reading the two stay apart: unquoted empty fields map
+# to NULL (through a NUL-character null marker that text never holds), quoted
+# empty fields to "".
+CSV_WRITE_OPTIONS = {
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
-    "nullValue": "\u0000NULL\u0000",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+}
+CSV_READ_OPTIONS = {
+    **CSV_WRITE_OPTIONS,
     "multiLine": "true",
+    "nullValue": "\u0000",
+    "emptyValue": "",
 }
+DELIMITED_WRITE_OPTIONS = {**CSV_WRITE_OPTIONS, "sep": ";"}
+DELIMITED_READ_OPTIONS = {**CSV_READ_OPTIONS, "sep": ";"}
 
 # ISO-8601 text with microseconds and zone, used for timestamps in JSON.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -40,12 +46,12 @@ def flat_record(*cols: Column) -> Column:
 
 def encode_delimited(*cols: Column) -> Column:
     """One ';'-separated, fully quoted line that parses back to the same fields."""
-    return F.to_csv(F.struct(*cols), DELIMITED_OPTIONS)
+    return F.to_csv(F.struct(*cols), DELIMITED_WRITE_OPTIONS)
 
 
 def decode_delimited(line: Column, ddl: str) -> Column:
     """Parse a line written by :func:`encode_delimited` into a struct."""
-    return F.from_csv(line, F.lit(ddl), DELIMITED_OPTIONS)
+    return F.from_csv(line, F.lit(ddl), DELIMITED_READ_OPTIONS)
 
 
 def to_json_keep_nulls(struct_col: Column) -> Column:
