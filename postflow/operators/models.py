@@ -1,10 +1,13 @@
 """Models: a review classifier, clustering and topic models (Spark MLlib).
 
-The classifier is multinomial Naive Bayes on hashed letter-token counts. Its
-fitting sums integer counts per class, which is exact in any order, so the
-model -- and every prediction -- does not depend on how the data is
-partitioned. The fitted pipeline includes tokenization, so it applies as is
-to a streaming DataFrame.
+The classifier is multinomial Naive Bayes over the sentiment terms of a text:
+each lexicon term found in the standard-cleaned text, marked when a negator
+or intensifier precedes it (``!bien``, ``+bon``). The model learns how much
+each marked term says about the label, instead of trusting the lexicon's
+fixed scores. Fitting sums integer counts per class, which is exact in any
+order, so the model -- and every prediction -- does not depend on how the
+data is partitioned. The feature step (with the lexicon inlined) is part of
+the fitted pipeline, so a saved model applies as is to a streaming DataFrame.
 """
 
 from __future__ import annotations
@@ -12,22 +15,43 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import (IDF, CountVectorizer, HashingTF, NGram, RegexTokenizer,
-                                SQLTransformer, StopWordsRemover)
+from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, SQLTransformer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postflow.operators.sentiment import lexicon_map_sql, marked_hits_sql
+
 POSITIVE, NEGATIVE = "POSITIVE", "NEGATIVE"
 
 
-def classifier_pipeline(text_col: str = "text", n_features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
-    """text -> lower-cased letter tokens and word pairs -> hashed counts -> Naive Bayes."""
+def _clean_sql(col: str) -> str:
+    from postflow.functions.text import NON_LETTER_RUN, STANDARD_DELETIONS
+    c = col
+    for pattern in STANDARD_DELETIONS:
+        c = f"regexp_replace({c}, {_sql_lit(pattern)}, '')"
+    return f"trim(regexp_replace({c}, {_sql_lit(NON_LETTER_RUN)}, ' '))"
+
+
+def _sql_lit(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def feature_sql(text_col: str, lex_sql: str) -> str:
+    """SQL statement adding ``_terms``: the marked sentiment terms of ``text_col``."""
+    from postflow.functions.text import LETTER_RUN
+    tokens = (f"transform(regexp_extract_all({_clean_sql(f'coalesce({text_col}, {_sql_lit(chr(32))})')}, "
+              f"{_sql_lit(LETTER_RUN)}, 0), x -> lower(x))")
+    inner = (f"SELECT *, transform(_tok, t -> element_at({lex_sql}, t)) AS _ent "
+             f"FROM (SELECT *, {tokens} AS _tok FROM __THIS__)")
+    return f"SELECT *, {marked_hits_sql('_tok', '_ent')} AS _terms FROM ({inner})"
+
+
+def classifier_pipeline(lex_sql: str, text_col: str = "text", n_features: int = 1 << 16,
+                        smoothing: float = 1.0) -> Pipeline:
+    """text -> marked sentiment terms -> hashed counts -> Naive Bayes."""
     return Pipeline(stages=[
-        SQLTransformer(statement=f"SELECT *, coalesce({text_col}, '') AS _text FROM __THIS__"),
-        RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"\p{L}+", gaps=False, toLowercase=True),
-        NGram(n=2, inputCol="_tokens", outputCol="_pairs"),
-        SQLTransformer(statement="SELECT *, concat(_tokens, _pairs) AS _terms FROM __THIS__"),
+        SQLTransformer(statement=feature_sql(text_col, lex_sql)),
         HashingTF(inputCol="_terms", outputCol="_features", numFeatures=n_features),
         NaiveBayes(featuresCol="_features", labelCol="_label", modelType="multinomial",
                    smoothing=smoothing, probabilityCol="_probability", rawPredictionCol="_raw",
@@ -35,10 +59,11 @@ def classifier_pipeline(text_col: str = "text", n_features: int = 1 << 18, smoot
     ])
 
 
-def fit_classifier(labelled: DataFrame, text_col: str = "text", label_col: str = "label") -> PipelineModel:
-    """Fit on rows labelled POSITIVE or NEGATIVE."""
+def fit_classifier(labelled: DataFrame, lexicon: DataFrame, text_col: str = "text",
+                   label_col: str = "label") -> PipelineModel:
+    """Fit on rows labelled POSITIVE or NEGATIVE, with features from ``lexicon``."""
     train = labelled.withColumn("_label", F.when(F.col(label_col) == POSITIVE, 1.0).otherwise(0.0))
-    return classifier_pipeline(text_col).fit(train)
+    return classifier_pipeline(lexicon_map_sql(lexicon), text_col).fit(train)
 
 
 def apply_classifier(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:

@@ -55,6 +55,15 @@ def lexicon_map(lexicon: DataFrame) -> Column:
     Only for lexicons of at most ``MAP_LEXICON_LIMIT`` words; callers check
     the size first (see :func:`score_text`).
     """
+    return F.expr(lexicon_map_sql(lexicon))
+
+
+EMPTY_MAP_SQL = ("CAST(map() AS map<string,struct<kind:string,polarity:decimal(4,2),"
+                 "subjectivity:decimal(4,2),factor:decimal(4,2)>>)")
+
+
+def lexicon_map_sql(lexicon: DataFrame) -> str:
+    """SQL text of :func:`lexicon_map` (for SQL statements such as model stages)."""
     rows = (lexicon.select("word", "kind", "polarity", "subjectivity", "factor")
             .where(F.col("word").isNotNull()).limit(MAP_LEXICON_LIMIT + 1).collect())
     if len(rows) > MAP_LEXICON_LIMIT:
@@ -63,14 +72,28 @@ def lexicon_map(lexicon: DataFrame) -> Column:
     for r in rows:
         seen.setdefault(r["word"], r)
     if not seen:
-        return F.expr("map_from_arrays(array(), array())").cast(
-            "map<string,struct<kind:string,polarity:decimal(4,2),subjectivity:decimal(4,2),factor:decimal(4,2)>>")
+        return EMPTY_MAP_SQL
     keys = ", ".join(_sql_str(w) for w in seen)
     vals = ", ".join(
         f"named_struct('kind', {_sql_str(r['kind'])}, 'polarity', {_sql_dec(r['polarity'])}, "
         f"'subjectivity', {_sql_dec(r['subjectivity'])}, 'factor', {_sql_dec(r['factor'])})"
         for r in seen.values())
-    return F.expr(f"map_from_arrays(array({keys}), array({vals}))")
+    return f"map_from_arrays(array({keys}), array({vals}))"
+
+
+def marked_hits_sql(tokens_sql: str, entries_sql: str) -> str:
+    """SQL for the lexicon terms of a token array, each marked by its context:
+    ``!`` when negated, ``+`` when intensified (e.g. ``!+good``).
+
+    ``entries_sql`` names the lexicon entries aligned with the tokens.
+    """
+    prev, prev2 = f"get({entries_sql}, i - 1)", f"get({entries_sql}, i - 2)"
+    intens = f"coalesce({prev}.kind = 'intensifier', false)"
+    neg = f"(coalesce({prev}.kind = 'negator', false) OR ({intens} AND coalesce({prev2}.kind = 'negator', false)))"
+    mark = (f"concat(CASE WHEN {neg} THEN '!' ELSE '' END, CASE WHEN {intens} THEN '+' ELSE '' END, "
+            f"get({tokens_sql}, i))")
+    return (f"filter(transform({entries_sql}, (k, i) -> CASE WHEN k.kind = 'term' THEN {mark} END), "
+            f"x -> x IS NOT NULL)")
 
 
 def _hit_expr(entries: str) -> str:

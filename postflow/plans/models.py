@@ -40,7 +40,7 @@ def classify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     The fitted pipeline is saved for the streaming classifier.
     """
     r = read_table(spark, data_dir, "film_reviews")
-    model = md.fit_classifier(_train_rows(r))
+    model = md.fit_classifier(_train_rows(r), read_table(spark, data_dir, "lexicon"))
     model.write().overwrite().save(fresh_dir(spark, "review_classifier"))
     target = r.where("review_id % 5 = 0 OR label IS NULL")
     return md.apply_classifier(model, target, ["review_id"])
@@ -79,7 +79,7 @@ def classify_french_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml import PipelineModel
     base = fresh_dir(spark, "classify_french")
     r = read_table(spark, data_dir, "film_reviews").where("label IS NOT NULL")
-    md.fit_classifier(r).write().overwrite().save(base + "/model")
+    md.fit_classifier(r, read_table(spark, data_dir, "lexicon")).write().overwrite().save(base + "/model")
     model = PipelineModel.load(base + "/model")
     stop = stop_words_by_lang(spark, data_dir)
     msgs = tp.message_fields(tp.decode(stream_table(spark, data_dir, "topic_messages")))
