@@ -1,16 +1,24 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+"""Reference SQL (DuckDB dialect) of the jobs whose result plain SQL can state.
 
-Each ``.sql`` file in ``postflow/plans/sql`` is named for the job it checks.
-The tables are visible as views under their own names. Tests run these
-statements and compare their rows with the Spark jobs.
+Each ``<JOB>_SQL`` constant lives beside its job, in the ``*_sql`` module of
+the job's plan module; the tables are visible under their own names.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+import importlib
 
-SQL_DIR = Path(__file__).with_name("sql")
+MODULES = ["archive_sql", "reports_sql", "listener_sql", "tracking_sql", "topic_sql", "models_sql"]
 
 
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    out: dict[str, str] = {}
+    for name in MODULES:
+        try:
+            mod = importlib.import_module(f"postflow.plans.{name}")
+        except ModuleNotFoundError:
+            continue
+        for attr, value in vars(mod).items():
+            if attr.endswith("_SQL") and isinstance(value, str):
+                out[attr[: -len("_SQL")].lower()] = value
+    return out
