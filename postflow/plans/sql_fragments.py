@@ -119,17 +119,17 @@ def feed_posts(extra: str = "") -> str:
              json_extract_string(line, '$.user.screen_name') AS user_screen_name,
              json_extract_string(line, '$.user.location') AS user_location,
              json_extract_string(line, '$.timestamp_ms') AS timestamp_ms{extra}
-           FROM feed_lines
-           WHERE json_valid(line) AND json_type(line) = 'OBJECT'
-             AND json_type(line, '$.text') = 'VARCHAR' AND json_type(line, '$.user') = 'OBJECT'
-             AND json_exists(line, '$.id'))"""
+           FROM (SELECT * REPLACE (CASE WHEN json_valid(line) THEN line END AS line) FROM feed_lines)
+           WHERE coalesce(json_type(line) = 'OBJECT' AND json_type(line, '$.text') = 'VARCHAR'
+                          AND json_type(line, '$.user') = 'OBJECT' AND json_exists(line, '$.id'), false))"""
 
 
 def topic_text() -> str:
     """CTE ``tm``: topic messages with ``txt`` (UTF-8 text or NULL) and ``ok`` (a JSON object)."""
     return """
     tm0 AS (SELECT *, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS txt FROM topic_messages),
-    tm AS (SELECT *, coalesce(json_valid(txt) AND json_type(txt) = 'OBJECT', false) AS ok FROM tm0)"""
+    tm1 AS (SELECT * REPLACE (CASE WHEN json_valid(txt) THEN txt END AS txt), txt AS raw_text FROM tm0),
+    tm AS (SELECT *, coalesce(json_type(txt) = 'OBJECT', false) AS ok FROM tm1)"""
 
 
 def post_messages() -> str:
