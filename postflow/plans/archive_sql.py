@@ -90,7 +90,7 @@ WHERE CAST(('0x' || substr(md5('9:' || CAST(id AS VARCHAR)), 1, 8)) AS UBIGINT)
 TOP_AUTHORS_SQL = f"""
 WITH {q.CURRENT},
   u AS (SELECT "user".id AS user_id, count(*) AS n_posts,
-               arg_max("user".screen_name, (received_at, id)) AS screen_name FROM current GROUP BY "user".id),
+               arg_max_null("user".screen_name, (received_at, id)) AS screen_name FROM current GROUP BY "user".id),
   t AS (SELECT count(*) AS total FROM current)
 SELECT CAST(row_number() OVER (ORDER BY n_posts DESC, user_id) AS INTEGER) AS rank, user_id, screen_name, n_posts,
        n_posts / total AS share

@@ -68,7 +68,7 @@ SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS n_po
 
 FOLLOWERS_REACH_BY_TAG_SQL = f"""
 WITH {q.CURRENT},
-  f AS (SELECT "user".id AS user_id, arg_max("user".followers_count, (received_at, "user".followers_count)) AS followers
+  f AS (SELECT "user".id AS user_id, arg_max_null("user".followers_count, (received_at, "user".followers_count)) AS followers
         FROM posts GROUP BY "user".id),
   u AS (SELECT DISTINCT "user".id AS user_id, unnest({q.hashtags('text')}) AS tag FROM current)
 SELECT tag, count(DISTINCT u.user_id) AS n_authors, CAST(sum(f.followers) AS BIGINT) AS reach
@@ -99,17 +99,17 @@ SELECT *, avg_second - avg_first AS drift FROM g WHERE n_first >= 3 AND n_second
 ENGAGEMENT_GROWTH_SQL = f"""
 SELECT id, count(DISTINCT received_at) AS n_captures, {q.utc('min(received_at)')} AS first_at,
        {q.utc('max(received_at)')} AS last_at,
-       arg_max(retweet_count, received_at) - arg_min(retweet_count, received_at) AS retweet_growth,
-       arg_max(favorite_count, received_at) - arg_min(favorite_count, received_at) AS favorite_growth
+       arg_max_null(retweet_count, received_at) - arg_min_null(retweet_count, received_at) AS retweet_growth,
+       arg_max_null(favorite_count, received_at) - arg_min_null(favorite_count, received_at) AS favorite_growth
 FROM posts GROUP BY id HAVING count(DISTINCT received_at) >= 2"""
 
 USER_PROFILE_LATEST_SQL = f"""
 SELECT "user".id AS user_id,
-       arg_max("user".screen_name, (received_at, "user".followers_count, id)) AS screen_name,
-       arg_max("user".name, (received_at, "user".followers_count, id)) AS name,
-       arg_max("user".location, (received_at, "user".followers_count, id)) AS location,
-       arg_max("user".description, (received_at, "user".followers_count, id)) AS description,
-       arg_max("user".followers_count, (received_at, "user".followers_count, id)) AS followers_count,
+       arg_max_null("user".screen_name, (received_at, "user".followers_count, id)) AS screen_name,
+       arg_max_null("user".name, (received_at, "user".followers_count, id)) AS name,
+       arg_max_null("user".location, (received_at, "user".followers_count, id)) AS location,
+       arg_max_null("user".description, (received_at, "user".followers_count, id)) AS description,
+       arg_max_null("user".followers_count, (received_at, "user".followers_count, id)) AS followers_count,
        {q.utc('min(received_at)')} AS first_seen, {q.utc('max(received_at)')} AS last_seen,
        count(DISTINCT id) AS n_posts
 FROM posts GROUP BY "user".id"""

@@ -69,3 +69,30 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused sub-folder of the shared folder for one run of a job."""
     return "/".join([shared_dir(spark), "postflow", *parts, uuid.uuid4().hex])
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable on executors (once per context).
+
+    Jobs that run Python on executors (callers' functions, row writers)
+    need it there; the package is zipped into the shared folder and added
+    with ``addPyFile``, as one would a wheel on a cluster.
+    """
+    import zipfile
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="postflow-lib-")
+    target = os.path.join(folder, "postflow.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))

@@ -122,8 +122,9 @@ def pieces(posts: DataFrame) -> DataFrame:
     return posts.select("*", F.posexplode(tx.split_ascii_ws(full)).alias("position", "piece"))
 
 
-AUTHOR = [F.col("user.name").alias("user_name"), F.col("user.screen_name").alias("user_screen_name"),
-          F.col("user.location").alias("user_location")]
+def author_columns() -> list[Column]:
+    return [F.col("user.name").alias("user_name"), F.col("user.screen_name").alias("user_screen_name"),
+            F.col("user.location").alias("user_location")]
 
 
 def publish_batches(stream: DataFrame, topic_dir: str, checkpoint: str, fmt: str = "parquet",
@@ -158,7 +159,7 @@ def token_pieces(lines: DataFrame) -> DataFrame:
     """Token fan-out rows: every piece of every post line."""
     x = pieces(post_line_stream(lines))
     return x.select("file_name", "line_no", F.col("position").cast("int").alias("position"),
-                    F.col("piece").alias("tweet"), "created_at", *AUTHOR)
+                    F.col("piece").alias("tweet"), "created_at", *author_columns())
 
 
 PLACE_COLUMNS = ["file_name", "line_no", "id", "created_at", "text", "user_id", "user_name",
