@@ -81,33 +81,59 @@ def lexicon_map_sql(lexicon: DataFrame) -> str:
     return f"map_from_arrays(array({keys}), array({vals}))"
 
 
+def _shifted_sql(arr: str, n: int) -> str:
+    """SQL for ``arr`` moved ``n`` places right: ``n`` NULLs first, same length."""
+    nulls = ", ".join(["NULL"] * n)
+    return f"slice(concat(array({nulls}), {arr}), 1, size({arr}))"
+
+
+def context_sql(entries_sql: str, tokens_sql: str | None = None) -> str:
+    """SQL for each lexicon entry with the two entries before it.
+
+    The result is ``array<struct<k, p1, p2[, t]>>``: the entry, its first and
+    second predecessor and (with ``tokens_sql``) the token itself. It is built
+    by zipping shifted copies, so a lambda over it reads only its own element.
+    Indexing the whole array from inside a lambda instead would let the
+    optimizer inline the array's expression into the lambda (for example when
+    it pushes a filter down), which makes the cost quadratic in the text.
+    """
+    z = f"zip_with({entries_sql}, {_shifted_sql(entries_sql, 1)}, (k, p1) -> named_struct('k', k, 'p1', p1))"
+    z = (f"zip_with({z}, {_shifted_sql(entries_sql, 2)}, "
+         f"(c, p2) -> named_struct('k', c.k, 'p1', c.p1, 'p2', p2))")
+    if tokens_sql is not None:
+        z = (f"zip_with({z}, {tokens_sql}, "
+             f"(c, t) -> named_struct('k', c.k, 'p1', c.p1, 'p2', c.p2, 't', t))")
+    return z
+
+
+def _intensified(c: str) -> str:
+    return f"coalesce({c}.p1.kind = 'intensifier', false)"
+
+
+def _negated(c: str) -> str:
+    return (f"(coalesce({c}.p1.kind = 'negator', false) OR "
+            f"({_intensified(c)} AND coalesce({c}.p2.kind = 'negator', false)))")
+
+
 def marked_hits_sql(tokens_sql: str, entries_sql: str) -> str:
     """SQL for the lexicon terms of a token array, each marked by its context:
     ``!`` when negated, ``+`` when intensified (e.g. ``!+good``).
 
     ``entries_sql`` names the lexicon entries aligned with the tokens.
     """
-    prev, prev2 = f"get({entries_sql}, i - 1)", f"get({entries_sql}, i - 2)"
-    intens = f"coalesce({prev}.kind = 'intensifier', false)"
-    neg = f"(coalesce({prev}.kind = 'negator', false) OR ({intens} AND coalesce({prev2}.kind = 'negator', false)))"
-    mark = (f"concat(CASE WHEN {neg} THEN '!' ELSE '' END, CASE WHEN {intens} THEN '+' ELSE '' END, "
-            f"get({tokens_sql}, i))")
-    return (f"filter(transform({entries_sql}, (k, i) -> CASE WHEN k.kind = 'term' THEN {mark} END), "
-            f"x -> x IS NOT NULL)")
-
-
-def _hit_expr(entries: str) -> str:
-    """SQL lambda body scoring position ``i`` of the aligned lexicon entries."""
-    prev = f"get({entries}, i - 1)"
-    prev2 = f"get({entries}, i - 2)"
-    intens = f"coalesce({prev}.kind = 'intensifier', false)"
-    neg = (f"(coalesce({prev}.kind = 'negator', false) OR "
-           f"({intens} AND coalesce({prev2}.kind = 'negator', false)))")
-    factor = f"CASE WHEN {intens} THEN {prev}.factor ELSE CAST(1 AS DECIMAL(4,2)) END"
-    sign = f"CASE WHEN {neg} THEN CAST(-0.5 AS DECIMAL(2,1)) ELSE CAST(1 AS DECIMAL(2,1)) END"
-    pol = f"CAST(least(1, greatest(-1, k.polarity * {factor} * {sign})) AS {HIT_DECIMAL})"
-    subj = f"CAST(least(1, greatest(0, k.subjectivity * {factor})) AS {HIT_DECIMAL})"
-    return f"CASE WHEN k.kind = 'term' THEN named_struct('p', {pol}, 's', {subj}) END"
+    mark = (f"concat(CASE WHEN {_negated('c')} THEN '!' ELSE '' END, "
+            f"CASE WHEN {_intensified('c')} THEN '+' ELSE '' END, c.t)")
+    return (f"filter(transform({context_sql(entries_sql, tokens_sql)}, "
+            f"c -> CASE WHEN c.k.kind = 'term' THEN {mark} END), x -> x IS NOT NULL)")
+
+
+def _hit_expr(c: str) -> str:
+    """SQL lambda body scoring the context element ``c`` (see :func:`context_sql`)."""
+    factor = f"CASE WHEN {_intensified(c)} THEN {c}.p1.factor ELSE CAST(1 AS DECIMAL(4,2)) END"
+    sign = f"CASE WHEN {_negated(c)} THEN CAST(-0.5 AS DECIMAL(2,1)) ELSE CAST(1 AS DECIMAL(2,1)) END"
+    pol = f"CAST(least(1, greatest(-1, {c}.k.polarity * {factor} * {sign})) AS {HIT_DECIMAL})"
+    subj = f"CAST(least(1, greatest(0, {c}.k.subjectivity * {factor})) AS {HIT_DECIMAL})"
+    return f"CASE WHEN {c}.k.kind = 'term' THEN named_struct('p', {pol}, 's', {subj}) END"
 
 
 def label(polarity_sum: Column) -> Column:
@@ -135,7 +161,7 @@ def score_with_map(df: DataFrame, text_col: str, lex: Column) -> DataFrame:
     scored = (df.withColumn("processed_text", clean_standard(F.col(text_col)))
                 .withColumn("_tokens", letter_tokens(F.col("processed_text")))
                 .withColumn("_lex", F.transform("_tokens", lambda t: F.try_element_at(lex, t))))
-    hits = F.expr(f"filter(transform(_lex, (k, i) -> {_hit_expr('_lex')}), h -> h IS NOT NULL)")
+    hits = F.expr(f"filter(transform({context_sql('_lex')}, c -> {_hit_expr('c')}), h -> h IS NOT NULL)")
     scored = scored.withColumn("_hits", hits)
     zero = f"CAST(0 AS {SUM_DECIMAL})"
     scored = (scored.withColumn("_n", F.size("_hits"))
