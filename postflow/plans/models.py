@@ -46,8 +46,12 @@ def classify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.apply_classifier(model, target, ["review_id"])
 
 
+def _stop_word_count(tokens: F.Column, words: list[str]) -> F.Column:
+    return F.size(F.filter(tokens, lambda t: t.isin(words)))
+
+
 def _language_counts(tokens: F.Column, stop: dict[str, list[str]]) -> dict[str, F.Column]:
-    return {lang: F.size(F.filter(tokens, lambda t, ws=words: t.isin(ws))) for lang, words in stop.items()}
+    return {lang: _stop_word_count(tokens, words) for lang, words in stop.items()}
 
 
 def is_language(tokens: F.Column, stop: dict[str, list[str]], lang: str) -> F.Column:

@@ -86,7 +86,13 @@ def ship_library(spark: SparkSession) -> None:
     if id(sc) in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="postflow-lib-")
+    folder = fresh_dir(spark, "lib")
+    if "://" in folder and not folder.startswith("file:"):
+        # addPyFile copies a driver file to every executor, so the zip only
+        # has to exist on the driver when the shared folder is remote.
+        folder = tempfile.mkdtemp(prefix="postflow-lib-")
+    folder = folder.removeprefix("file:")
+    os.makedirs(folder, exist_ok=True)
     target = os.path.join(folder, "postflow.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(root):

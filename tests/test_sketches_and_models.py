@@ -76,3 +76,24 @@ def test_classifier_ignores_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_language_vote_counts_stop_words(spark):
+    stop = {"fr": ["le", "la", "et"], "en": ["the", "and"], "es": ["el", "y"]}
+    rows = [(1, ["le", "film", "et", "la", "fin"]), (2, ["the", "film", "and", "le"]),
+            (3, ["le", "the"]), (4, []), (5, ["film"])]
+    df = spark.createDataFrame(rows, "id int, tokens array<string>")
+    got = {r.id for r in df.where(models.is_language(F.col("tokens"), stop, "fr")).collect()}
+    assert got == {1}
+
+
+def test_french_posts_are_labelled(spark):
+    d = data_dir("sf0.001")
+    out = models.classify_french_posts(spark, d)
+    assert out.columns == ["partition", "offset", "id", "tweet", "label", "score"]
+    rows = out.collect()
+    assert rows, "the topic holds French posts"
+    assert len({(r.partition, r.offset) for r in rows}) == len(rows)
+    for r in rows:
+        assert 0.0 <= r.score <= 1.0
+        assert r.label == ("POSITIVE" if r.score >= 0.5 else "NEGATIVE")
