@@ -178,6 +178,11 @@ def word_shingles(tokens, width: int = 3) -> Column:
     """Distinct runs of ``width`` consecutive tokens, joined by spaces."""
     t = _col(tokens)
     n = F.size(t) - (width - 1)
-    starts = F.sequence(F.lit(0), n - 1)
-    return F.when(n > 0, F.array_distinct(F.transform(
-        starts, lambda i: F.array_join(F.slice(t, i + 1, width), " "))))
+    m = F.greatest(n, F.lit(0))
+    # The window is built by zipping shifted slices, so no lambda reads the
+    # token array itself: ``tokens`` may be an unevaluated expression, and
+    # reading it from inside a lambda would recompute it at every position.
+    runs = F.transform(F.slice(t, 1, m), lambda x: F.array(x))
+    for k in range(1, width):
+        runs = F.zip_with(runs, F.slice(t, k + 1, m), lambda a, x: F.concat(a, F.array(x)))
+    return F.when(n > 0, F.array_distinct(F.transform(runs, lambda a: F.array_join(a, " "))))

@@ -5,7 +5,8 @@ Documents sharing all hashes of any band become candidates; candidates are
 then verified with their exact Jaccard similarity. With 20 bands of 5 rows a
 pair of similarity 0.8 is missed with probability (1 - 0.8^5)^20, about 4e-4.
 
-Identical sets are folded into one representative before the band join, so a
+Identical sets are folded into one representative (grouped by the set
+itself, so no hash collision can merge two texts) before the band join, so a
 text copied many times adds one bucket member, not many; its copies are
 paired afterwards (all of them are true pairs).
 """
@@ -32,9 +33,12 @@ def similar_pairs(docs: DataFrame, key: str, items: str, threshold: float, bands
 
     ``docs`` holds ``key`` and a non-empty distinct array ``items``.
     """
-    d = docs.select(key, F.array_sort(F.col(items)).alias("s"))
-    d = d.withColumn("_set", F.xxhash64("s"))
-    reps = d.groupBy("_set").agg(F.min(key).alias("_rep"), F.first("s").alias("s"))
+    from postflow.session import shared_dir
+    shared_dir(docs.sparkSession)
+    # The sets feed five branches below; writing them once to the shared
+    # checkpoint folder keeps the upstream text pipeline from running five times.
+    d = docs.select(key, F.array_sort(F.col(items)).alias("s")).checkpoint()
+    reps = d.groupBy("s").agg(F.min(key).alias("_rep"))
     sig = reps.select("_rep", "s", minhash(F.col("s"), bands * rows).alias("_mh"))
     band = sig.select("_rep", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
@@ -48,7 +52,7 @@ def similar_pairs(docs: DataFrame, key: str, items: str, threshold: float, bands
               .join(sets.select(F.col("_rep").alias("rb"), F.col("s").alias("sb")), "rb")
               .withColumn("similarity", jaccard(F.col("sa"), F.col("sb")))
               .where(F.col("similarity") >= threshold).select("ra", "rb", "similarity"))
-    members = d.join(reps.select("_set", "_rep"), "_set").select(key, "_rep")
+    members = d.join(reps, "s").select(key, "_rep")
     ma = members.select(F.col(key).alias("ka"), F.col("_rep").alias("ra"))
     mb = members.select(F.col(key).alias("kb"), F.col("_rep").alias("rb"))
     across = (scored.join(ma, "ra").join(mb, "rb")
