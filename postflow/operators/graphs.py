@@ -39,7 +39,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
         return nodes.select("node", F.lit(0.0).alias("rank"))
     base = (1 - damping) / n
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    e = edges.join(out_deg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w")).checkpoint()
+    # Edges are hash-partitioned by source once and checkpointed with that
+    # partitioning, so each round shuffles only the node values and the
+    # partially aggregated contributions, never the edge list itself.
+    e = (edges.join(out_deg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w"))
+         .repartition("src").checkpoint())
 
     def step(x: DataFrame) -> DataFrame:
         xs = x.select(F.col("node").alias("src"), "x")
