@@ -17,6 +17,9 @@ from postflow.sinks.tables import KeyedTable
 
 LABELS = ["Negative", "Neutral", "Positive"]
 
+# Largest term list (rows) joined by broadcast; larger lists use a shuffle join.
+BROADCAST_TERMS_LIMIT = 1_000_000
+
 
 def _label_counts(df: DataFrame, group: list[str]) -> DataFrame:
     """Counts per label as three rows per group (zeros kept), plus the group total."""
@@ -129,13 +132,22 @@ def followers_reach_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts and tokens hitting a lexicon term, per language."""
-    terms = [r.word for r in read_table(spark, data_dir, "lexicon").where("kind = 'term'")
-             .select("word").distinct().limit(1_000_000).collect()]
+    """Posts and tokens hitting a lexicon term, per language.
+
+    Tokens are exploded and matched against the term list with a join, so the
+    lexicon may be of any size: it is broadcast only when its row count is
+    within ``BROADCAST_TERMS_LIMIT``, else both sides shuffle on the word. The
+    per-post counts group on the post id, which is how current posts are
+    already partitioned, so the broadcast plan adds no shuffle.
+    """
+    terms = (read_table(spark, data_dir, "lexicon").where("kind = 'term' AND word IS NOT NULL")
+             .select("word").distinct().withColumn("_hit", F.lit(1)))
+    if terms.limit(BROADCAST_TERMS_LIMIT + 1).count() <= BROADCAST_TERMS_LIMIT:
+        terms = F.broadcast(terms)
     cur = current(spark, data_dir).where("text IS NOT NULL")
-    toks = cur.select("lang", tx.letter_tokens(tx.clean_standard("text")).alias("_tok"))
-    hits = F.size(F.filter("_tok", lambda t: t.isin(terms))) if terms else F.lit(0)
-    per = toks.select("lang", F.size("_tok").alias("nt"), hits.alias("nh"))
+    words = cur.select("id", "lang", F.explode_outer(tx.letter_tokens(tx.clean_standard("text"))).alias("word"))
+    per = (words.join(terms, "word", "left").groupBy("id", "lang")
+           .agg(F.count("word").alias("nt"), F.count("_hit").alias("nh")))
     return (per.groupBy("lang").agg(
         F.count(F.lit(1)).alias("n_posts"), F.count_if(F.col("nh") > 0).alias("n_posts_hit"),
         F.sum("nt").cast("bigint").alias("n_tokens"), F.sum("nh").cast("bigint").alias("n_hits"))

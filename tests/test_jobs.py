@@ -101,3 +101,23 @@ def test_current_posts_filters_reach_the_scan(spark):
     df = current(spark, d).where("lang = 'fr'").select("id", "text")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan
+
+
+def test_lexicon_coverage_against_brute_force(spark):
+    from postflow.functions import text as tx
+    from postflow.plans import reports
+    d = data_dir("odd")
+    terms = {r.word for r in read_table(spark, d, "lexicon").where("kind = 'term'").select("word").collect()}
+    rows = (current(spark, d).where("text IS NOT NULL")
+            .select("lang", tx.letter_tokens(tx.clean_standard("text")).alias("t")).collect())
+    want: dict = {}
+    for r in rows:
+        hits = sum(1 for w in r.t if w in terms)
+        acc = want.setdefault(r.lang, [0, 0, 0, 0])
+        acc[0] += 1
+        acc[1] += hits > 0
+        acc[2] += len(r.t)
+        acc[3] += hits
+    got = {r.lang: [r.n_posts, r.n_posts_hit, r.n_tokens, r.n_hits]
+           for r in reports.lexicon_coverage(spark, d).collect()}
+    assert got == want
