@@ -88,7 +88,7 @@ def document_token_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
-    mix = mixing.with_copies(docs, SOURCE_WEIGHTS, MIX_SHARE, MOST_COPIES)
+    mix = mixing.with_copies(stored(docs), SOURCE_WEIGHTS, MIX_SHARE, MOST_COPIES)
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

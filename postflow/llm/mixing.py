@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.llm.common import replacing
+from postflow.llm.common import replacing, stored
 
 #: Copies are counted in whole parts of one, so that sums are exact in any order.
 ONE = 1 << 24
@@ -73,7 +73,7 @@ def with_copies(df: DataFrame, weights: Sequence[float], share: float, most: flo
             .withColumn("bucket", F.pmod("spread", F.lit(BUCKETS)).cast("int")))
 
     # At most BUCKETS rows for each class, and a few hundred classes for each source, at any corpus size.
-    cells = rows.groupBy("src", "class", "bucket").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("words"))
+    cells = stored(rows.groupBy("src", "class", "bucket").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("words")))
     classes = cells.groupBy("src", "class").agg(F.sum("docs").alias("docs"), F.sum("words").alias("words"))
     classes_before = F.sum("docs").over(Window.partitionBy("src").orderBy("class")) - F.col("docs")
     buckets_before = F.sum("docs").over(Window.partitionBy("src", "class").orderBy("bucket")) - F.col("docs")
