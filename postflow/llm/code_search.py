@@ -2,9 +2,10 @@
 
 Codes of 64 bits are cut into four segments, each with an index of its own. A search
 first visits the codes that share a whole segment with the query, then those
-with one differing bit in a segment, and so on. After radius r every code within
-``4 * r + 3`` bits has been seen, so a query is done as soon as its k-th best verified
-distance lies within that bound. The radius grows for the other queries only.
+with one differing bit in a segment, and so on. A code that is first met in
+segment i (from 0) at radius r differs in at least ``4 * r + i`` bits. A query therefore
+skips a segment once that bound exceeds its k-th best verified distance, and is
+done when it skips all. The radius grows for the other queries only.
 """
 
 from __future__ import annotations
@@ -74,10 +75,12 @@ def nearest_codes(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     found = None
     for radius in range(WIDTH + 1):
         flips = [sum(1 << b for b in c) for c in combinations(range(WIDTH), radius)]
-        probes = (_segments(open_, "query").withColumn("flip", F.explode(F.lit(flips)))
+        probes = (_segments(open_, "query").where(F.col("segment") + SEGMENTS * radius <= F.col("bound"))
+                  .withColumn("flip", F.explode(F.lit(flips)))
                   .withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip"))
         distance = _distance(F.col("query"), F.col("code"))
-        new = (probes.join(segments, ["segment", "value"])
+        # Spark takes the probes for as few as the queries and would broadcast them.
+        new = (probes.join(segments.hint("merge"), ["segment", "value"])
                .where((distance <= F.col("bound")) & _first_met(F.col("query"), F.col("code"), radius))
                .select("query", "code", "n", distance.alias("distance")))
         found = stored(new if found is None else found.unionByName(new))
@@ -87,7 +90,7 @@ def nearest_codes(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
                  .where(F.col("upto") >= k).groupBy("query").agg(F.min("distance").alias("kth")))
         open_ = stored(open_.select("query").join(known, "query", "left")
                        .select("query", F.coalesce("kth", F.lit(BITS)).alias("bound"))
-                       .where(F.col("bound") > SEGMENTS * (radius + 1) - 1))
+                       .where(F.col("bound") >= SEGMENTS * (radius + 1)))
         if open_.isEmpty():
             break
     best = Window.partitionBy("query").orderBy("distance", "id")
