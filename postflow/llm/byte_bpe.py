@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from postflow.llm.common import replacing
 from postflow.session import ship_library
 
-#: The split pattern that belongs to the rank files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The split pattern that belongs to the rank files. Letters and numbers come first, being most frequent.
+PATTERN = r""" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Memory of a task's DuckDB; larger inputs spill to the task's own temporary folder.
 MEMORY = "300MB"
 #: Encoded pieces that a worker process keeps for its next texts.
-KEPT_PIECES = 800_000
+KEPT_PIECES = 1_200_000
 SLICE_CHARS, SLICE_IDS = 8_000_000, 2_000_000
 
 #: In each round, ``least`` holds a piece's lowest rank and the leftmost position that has it. All
@@ -58,9 +58,8 @@ WITH RECURSIVE state(piece, pos, token, round) AS (
         FROM lowest)
     SELECT piece, pos, if(merged, rank, token), round + 1
     FROM (SELECT *, lag(merged, 1, false) OVER () AS absorbed FROM contracted) WHERE NOT absorbed))
-SELECT piece, list(token ORDER BY pos) AS ids
-FROM state JOIN (SELECT piece, max(round) AS round FROM state GROUP BY piece) USING (piece, round)
-GROUP BY piece ORDER BY piece
+SELECT piece, token FROM state JOIN (SELECT piece, max(round) AS round FROM state GROUP BY piece) USING (piece, round)
+ORDER BY piece, pos
 """
 
 DECODE = """
@@ -109,7 +108,6 @@ class Codec:
             return
         whole = np.array([self.ranks.get(p, -1) for p in new], np.int32)
         open_, sizes = np.flatnonzero(whole < 0), np.ones(len(new), np.int64)
-        parts: dict[int, np.ndarray] = {}
         if len(open_):
             lengths = np.array([len(new[i]) for i in open_])
             first = np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -118,13 +116,11 @@ class Codec:
                 "pos": (np.arange(lengths.sum()) - first).astype(np.int32),
                 "token": self.of_byte[np.frombuffer(b"".join(new[i] for i in open_), np.uint8)]})
             self.db.register("start", start)
-            found = self.db.sql(ENCODE).to_arrow_table().combine_chunks()
-            lists = found["ids"].combine_chunks()
-            sizes[open_] = np.diff(lists.offsets.to_numpy())
-            parts[0] = lists.flatten().to_numpy()
+            found = self.db.sql(ENCODE).fetchnumpy()
+            sizes[open_] = np.bincount(found["piece"], minlength=len(new))[open_]
         ids = np.repeat(whole, sizes)
-        if parts:
-            ids[ids < 0] = parts[0]
+        if len(open_):
+            ids[ids < 0] = found["token"]
         self.ids = np.concatenate([self.ids, ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
@@ -137,7 +133,8 @@ class Codec:
             cut, chars = [], 0
             while at < len(texts) and chars < SLICE_CHARS:
                 text = texts[at] or ""
-                cut.append(np.array([self.numbers[p] for p in self.cut(text)], np.int64))
+                pieces = self.cut(text)
+                cut.append(np.fromiter(map(self.numbers.__getitem__, pieces), np.int32, len(pieces)))
                 chars, at = chars + len(text), at + 1
             self._learn()
             for pieces in cut:

@@ -12,9 +12,13 @@ TEXTS = [None, "", " ", "It's 12 o'clock,  isn't it?\n\n  Yes\t!", "日本語の
          "\x00\x01 <|endoftext|>", "Donaudampfschifffahrtsgesellschaft" * 40, "It's 12 o'clock,  isn't it?\n\n  Yes\t!"]
 
 
+#: As published with the vocabulary.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 @pytest.fixture(scope="module")
 def library():
-    return tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(RANKS), special_tokens={})
+    return tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=byte_bpe.read_ranks(RANKS), special_tokens={})
 
 
 def test_random_texts_equal_the_library(library):
