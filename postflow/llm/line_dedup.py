@@ -2,9 +2,10 @@
 
 Lines that say nearly the same, in one text or in many, form a component of which one
 line stays. Equal lines are found by a hash of the line. For different lines, the
-character shingles that start at each word give MinHash signatures; lines that
-agree in a band of the signature are compared by the exact Jaccard similarity of
-their shingles, and distributed union-find joins what is similar enough.
+character shingles that start at each word are hashed and sorted. The range of
+hashes is cut into bands, and each band's signature is the run of least hashes
+that begins in it. Lines that agree in a band are compared by the exact Jaccard
+similarity of their shingles, and distributed union-find joins what is similar enough.
 
 Within a band, lines are first compared with the band's smallest line only. Lines
 that are not similar to it are then compared with the rest of the band, so a
@@ -20,23 +21,37 @@ from postflow.llm.common import stored
 from postflow.llm.components import connected
 
 SHINGLE_CHARS = 8
-#: At a similarity of 0.8, all of 8 bands of 2 hashes miss a pair with probability 0.0003.
-BANDS, ROWS = 8, 2
+#: At a similarity of 0.8, all of 10 bands of 3 hashes miss a pair with probability 0.001.
+BANDS, ROWS = 10, 3
 SIMILARITY = 0.8
 #: Shorter lines recur in honest texts and prove no copying.
 MIN_WORDS = 5
+#: Line hashes that are broadcast at most (some 60 MB); more are joined by a shuffle.
+BROADCAST_HASHES = 2_000_000
 
-_SPACE = r"\x20\x09-\x0D"
-#: Scripts written without spaces; each of their characters counts as a word.
-_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\uD7FF"
-#: A shingle starts at each word.
-_SHINGLES = (rf"(?:(?<![^{_SPACE}])|(?<=[{_UNSPACED}])|(?=[{_UNSPACED}]))(?=([^{_SPACE}].{{0,{SHINGLE_CHARS - 1}}}))")
-#: Possessive, so that no word is taken apart to make the number.
-_ENOUGH = rf"^(?:[{_SPACE}]*+(?:[{_UNSPACED}]|[^{_SPACE}{_UNSPACED}]++)){{{MIN_WORDS}}}"
+#: From U+0E00 on lie the scripts without spaces; each character there counts as a word.
+_WORD = r"(?>[\x21-\u0DFF]++|\S)"
+_SHINGLES = rf"(?=(\S.{{0,{SHINGLE_CHARS - 1}}})){_WORD}"
+_ENOUGH = rf"^(?:\s*+{_WORD}){{{MIN_WORDS}}}"
 
 
 def _shingles(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(_SHINGLES), F.lit(1))
+    """The hashes of a line's shingles."""
+    return F.transform(F.regexp_extract_all(line, F.lit(_SHINGLES), F.lit(1)), lambda s: F.xxhash64(s))
+
+
+def _band_keys(lines: DataFrame) -> DataFrame:
+    """Add the signature of band i as column ``k<i>``; null if no hash lies in the band."""
+    lines = lines.withColumn("sorted", F.sort_array(_shingles(F.col("line"))))
+    # The upper 31 bits, from least to greatest signed hash, scaled to the number of bands.
+    lines = lines.withColumn("in_band", F.transform("sorted", lambda h: F.shiftright(
+        (F.shiftright(h, 33) + F.lit(1 << 30)) * BANDS, 31)))
+
+    def key(band: int) -> Column:
+        at = F.array_position("in_band", F.lit(band).cast("bigint")).cast("int")
+        return F.when(at > 0, F.xxhash64(F.lit(band), *[F.get("sorted", at - 1 + i) for i in range(ROWS)]))
+
+    return lines.select("hash", "doc", *[key(i).alias(f"k{i}") for i in range(BANDS)])
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -48,9 +63,11 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (``a < b``, hashes of lines) whose shingles are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    sets = (_lines(texts).select("hash", "line").join(wanted, "hash", "left_semi").dropDuplicates(["hash"])
-            .select("hash", F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("set")))
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct())
+    if wanted.count() <= BROADCAST_HASHES:
+        wanted = F.broadcast(wanted)
+    sets = (_lines(texts).select("hash", "line").join(wanted, "hash", "left_semi")
+            .select("hash", F.array_distinct(_shingles(F.col("line"))).alias("set")).dropDuplicates(["hash"]))
     sets = stored(sets)
     both = (pairs.join(sets.select(F.col("hash").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("hash").alias("b"), F.col("set").alias("set_b")), "b"))
@@ -60,8 +77,7 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _links(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     """Links ``a < b`` that join all similar lines with different hashes."""
-    keys = F.array(*[F.xxhash64(F.lit(i), *[f"m{i * ROWS + j}" for j in range(ROWS)]) for i in range(BANDS)])
-    bands = signatures.select("hash", F.explode(keys).alias("band"))
+    bands = signatures.select("hash", F.explode(F.array(*[f"k{i}" for i in range(BANDS)])).alias("band")).dropna()
     met = stored(bands.withColumn("least", F.min("hash").over(Window.partitionBy("band"))).where("hash != least"))
     tried = met.select(F.col("least").alias("a"), F.col("hash").alias("b")).distinct()
     links = stored(_similar(tried, texts))
@@ -85,10 +101,9 @@ def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text
     texts = rows.select("row_key", "doc", "text")
 
     hashed = _lines(texts)
-    seeds = [F.min(F.xxhash64(F.lit(i), "shingle")).alias(f"m{i}") for i in range(BANDS * ROWS)]
-    signatures = stored(
-        hashed.select("hash", "doc", F.posexplode(_shingles(F.col("line"))).alias("nth", "shingle"))
-        .groupBy("hash").agg(F.min("doc").alias("owner"), F.count_if(F.col("nth") == 0).alias("n"), *seeds))
+    # Equal lines have equal keys, and the least of numbers is found before anything is shuffled.
+    signatures = stored(_band_keys(hashed).groupBy("hash").agg(
+        F.min("doc").alias("owner"), F.count(F.lit(1)).alias("n"), *[F.min(f"k{i}").alias(f"k{i}") for i in range(BANDS)]))
     roots = connected(_links(texts, signatures))
     # Lines that occur once and resemble no other are never looked at again.
     named = signatures.select("hash", "owner", "n").join(
