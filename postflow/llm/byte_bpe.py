@@ -63,7 +63,7 @@ ORDER BY piece, pos
 """
 
 DECODE = """
-SELECT text, string_agg(coalesce(bytes, error('id ' || token || ' has no token')), '' ORDER BY pos) AS bytes FROM ids LEFT JOIN tokens USING (token) GROUP BY text
+SELECT text, array_to_string(list(coalesce(bytes, error('id ' || token || ' has no token')) ORDER BY pos), '') AS bytes FROM ids LEFT JOIN tokens USING (token) GROUP BY text
 """
 
 
@@ -219,7 +219,7 @@ def with_round_trip(df: DataFrame, ranks_path: str, text: str = "text") -> DataF
             digits = [str(i) for i in range(max(codec.ranks.values()) + 1)]
 
             def decode() -> None:
-                rows.extend((len(ids), hashlib.sha256(" ".join([digits[i] for i in ids.tolist()]).encode()).hexdigest(),
+                rows.extend((len(ids), hashlib.sha256(" ".join(map(digits.__getitem__, ids.tolist())).encode()).hexdigest(),
                              hashlib.sha256(content).hexdigest())
                             for ids, content in zip(held, codec.decode(held), strict=True))
                 held.clear()
