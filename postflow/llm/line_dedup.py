@@ -4,7 +4,7 @@ Lines that say nearly the same, in one text or in many, form a component of whic
 line stays. Equal lines are found by a hash of the line. For different lines, the
 character shingles that start at each word are hashed and sorted. The range of
 hashes is cut into bands, and each band's signature is the run of least hashes
-that begins in it. Lines that agree in a band are compared by the exact Jaccard
+that begins in it, from the last on to the first again. Lines that agree in a band are compared by the exact Jaccard
 similarity of their shingles, and distributed union-find joins what is similar enough.
 
 Within a band, lines are first compared with the band's smallest line only. Lines
@@ -41,17 +41,17 @@ def _shingles(line: Column) -> Column:
 
 
 def _band_keys(lines: DataFrame) -> DataFrame:
-    """Add the signature of band i as column ``k<i>``; null if no hash lies in the band."""
+    """``hash, doc, keys``: the signatures of the bands that hold any of a line's hashes."""
     lines = lines.withColumn("sorted", F.sort_array(_shingles(F.col("line"))))
     # The upper 31 bits, from least to greatest signed hash, scaled to the number of bands.
     lines = lines.withColumn("in_band", F.transform("sorted", lambda h: F.shiftright(
         (F.shiftright(h, 33) + F.lit(1 << 30)) * BANDS, 31)))
 
-    def key(band: int) -> Column:
-        at = F.array_position("in_band", F.lit(band).cast("bigint")).cast("int")
-        return F.when(at > 0, F.xxhash64(F.lit(band), *[F.get("sorted", at - 1 + i) for i in range(ROWS)]))
+    def signature(band: Column, i: Column) -> Column:
+        run = [F.get("sorted", (i + j) % F.size("sorted")) for j in range(ROWS)]
+        return F.when((i == 0) | (F.get("in_band", i - 1) != band), F.xxhash64(band, *run))
 
-    return lines.select("hash", "doc", *[key(i).alias(f"k{i}") for i in range(BANDS)])
+    return lines.select("hash", "doc", F.array_compact(F.transform("in_band", signature)).alias("keys"))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _links(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     """Links ``a < b`` that join all similar lines with different hashes."""
-    bands = signatures.select("hash", F.explode(F.array(*[f"k{i}" for i in range(BANDS)])).alias("band")).dropna()
+    bands = signatures.select("hash", F.explode("keys").alias("band")).distinct()
     met = stored(bands.withColumn("least", F.min("hash").over(Window.partitionBy("band"))).where("hash != least"))
     tried = met.select(F.col("least").alias("a"), F.col("hash").alias("b")).distinct()
     links = stored(_similar(tried, texts))
@@ -101,12 +101,11 @@ def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text
     texts = rows.select("row_key", "doc", "text")
 
     hashed = _lines(texts)
-    # Equal lines have equal keys, and the least of numbers is found before anything is shuffled.
-    signatures = stored(_band_keys(hashed).groupBy("hash").agg(
-        F.min("doc").alias("owner"), F.count(F.lit(1)).alias("n"), *[F.min(f"k{i}").alias(f"k{i}") for i in range(BANDS)]))
+    signatures = stored(_band_keys(hashed))
     roots = connected(_links(texts, signatures))
+    owners = signatures.groupBy("hash").agg(F.min("doc").alias("owner"), F.count(F.lit(1)).alias("n"))
     # Lines that occur once and resemble no other are never looked at again.
-    named = signatures.select("hash", "owner", "n").join(
+    named = owners.join(
         roots.select(F.col("node").alias("hash"), "root"), "hash", "left").withColumn("root", F.coalesce("root", "hash"))
     groups = named.groupBy("root").agg(F.min("owner").alias("owner"), F.sum("n").alias("n")).where("n > 1").drop("n")
     shared = named.select("hash", "root").join(groups, "root")
