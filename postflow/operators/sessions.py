@@ -41,7 +41,8 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket: str = "
     starts = prev.isNull() | ((F.unix_micros("_t") - F.unix_micros(prev)) > F.lit(gap_us))
     p = p.withColumn("_start", F.when(starts, F.col("_t")))
 
-    last_start_in = F.max("_start").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # A range, so that posts of the same instant see the start that one of them makes.
+    last_start_in = F.max("_start").over(w_in.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     p = p.withColumn("_last_in", last_start_in)
     carried = (p.groupBy("_k", "_b").agg(F.max("_start").alias("_bstart"))
                .withColumn("_carry", F.max("_bstart").over(

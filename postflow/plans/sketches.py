@@ -50,8 +50,8 @@ def polarity_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct words per language (HLL sketch)."""
-    cur = current(spark, data_dir).where("text IS NOT NULL")
-    words = cur.select("lang", F.explode(tx.letter_tokens(tx.clean_standard("text"))).alias("w"))
+    """Estimated distinct words per language (HLL sketch); 0 for a language without words."""
+    cur = current(spark, data_dir)
+    words = cur.select("lang", F.explode_outer(tx.letter_tokens(tx.clean_standard("text"))).alias("w"))
     return words.groupBy("lang").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("w", HLL_LG_K)).alias("n_words_est"))

@@ -13,9 +13,6 @@ from postflow.session import fresh_dir, read_table
 from postflow.sinks.topic import as_records, publish
 from postflow.sources.feed import post_lines
 
-# Largest number of distinct languages spread over the rule grid.
-MAX_LANGUAGES = 10_000
-
 
 def _rules(spark: SparkSession, data_dir: str, active_only: bool = True) -> DataFrame:
     r = read_table(spark, data_dir, "track_rules")
@@ -49,14 +46,9 @@ def rule_language_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (active rule, post language) with its number of term matches, zeros kept."""
     rules = _rules(spark, data_dir)
     cur = current(spark, data_dir).select("id", "text", "lang")
-    langs = [r[0] for r in cur.where("lang IS NOT NULL").select("lang").distinct()
-             .limit(MAX_LANGUAGES + 1).collect()]
-    if len(langs) > MAX_LANGUAGES:
-        raise ValueError("too many languages for a rule grid")
     counts = (term_matches(cur, ["id"], rules).join(cur.where("lang IS NOT NULL").select("id", "lang"), "id")
               .groupBy("rule_id", "lang").agg(F.count(F.lit(1)).alias("n")))
-    grid = rules.select("rule_id", F.explode(F.array(*[F.lit(x) for x in langs])).alias("lang")) if langs \
-        else rules.select("rule_id", F.lit(None).cast("string").alias("lang")).where("false")
+    grid = rules.select("rule_id").crossJoin(cur.where("lang IS NOT NULL").select("lang").distinct())
     return (grid.join(counts, ["rule_id", "lang"], "left")
             .select("rule_id", "lang", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_posts")))
 

@@ -12,8 +12,12 @@ _FALLBACK_BASE: dict[int, str] = {}
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; every job reads and prints instants in UTC."""
+    """Pin the session time zone to UTC; every job reads and prints instants in UTC.
+
+    JSON objects that repeat a key are read like any other, with the last value.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,9 +44,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(place).isDirectory():
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
+    return reader.option("pathGlobFilter", place.getName()).parquet(place.getParent().toString())
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -20,8 +20,15 @@ from postflow.schemas import EXTENDED_DDL, PLACE_DDL, USER_DDL
 
 
 def parsed(line: Column) -> Column:
-    """The line parsed as a variant; NULL when it is not one JSON value."""
-    return F.try_parse_json(line)
+    """The line parsed as a variant; NULL when it is not one JSON value.
+
+    The parser ignores what follows a value. Inside a list and inside an object, such
+    a rest breaks the syntax or makes a second element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}")))
+    return F.when(held.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull(),
+                  F.variant_get(listed, "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.sources.feed import is_object, type_at, has_key
+from postflow.sources.feed import has_key, is_object, parsed, type_at
 from postflow.functions.times import parse_iso_instant
 
 REASONS = ["null_value", "bad_utf8", "bad_json", "not_object", "no_tweet"]
@@ -22,7 +22,7 @@ def decode(messages: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed value), ``reason`` (NULL when valid) and ``raw``."""
     text = F.col("value").cast("string")
     utf8_ok = F.is_valid_utf8(text)
-    df = messages.withColumn("_v", F.when(utf8_ok, F.try_parse_json(text)))
+    df = messages.withColumn("_v", F.when(utf8_ok, parsed(text)))
     v = F.col("_v")
     tweet_type = type_at(v, "$.tweet")
     tweet_ok = F.coalesce(
