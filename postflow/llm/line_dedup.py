@@ -7,9 +7,10 @@ hashes is cut into bands, and each band's signature is the run of least hashes
 that begins in it, from the last on to the first again. Lines that agree in a band are compared by the exact Jaccard
 similarity of their shingles, and distributed union-find joins what is similar enough.
 
-Within a band, lines are first compared with the band's smallest line only. Lines
-that are not similar to it are then compared with the rest of the band, so a
-large group of near copies costs one comparison a line, and no link is lost.
+Lines that share a band's signature are each compared with the smallest of them, so a
+group costs one comparison a line however large it is. Two similar lines that both
+differ from the smallest one in a band have their other bands to meet in; like the
+banding itself, this finds nearly all links but does not promise every one.
 """
 
 from __future__ import annotations
@@ -76,16 +77,11 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _links(texts: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Links ``a < b`` that join all similar lines with different hashes."""
+    """Links ``a < b`` between similar lines with different hashes."""
     bands = signatures.select("hash", F.explode("keys").alias("band")).distinct()
-    met = stored(bands.withColumn("least", F.min("hash").over(Window.partitionBy("band"))).where("hash != least"))
+    met = bands.withColumn("least", F.min("hash").over(Window.partitionBy("band"))).where("hash != least")
     tried = met.select(F.col("least").alias("a"), F.col("hash").alias("b")).distinct()
-    links = stored(_similar(tried, texts))
-    apart = met.join(links.select(F.col("a").alias("least"), F.col("b").alias("hash")), ["least", "hash"], "left_anti")
-    rest = (apart.select("band", F.col("hash").alias("x")).join(met.select("band", F.col("hash").alias("y")), "band")
-            .where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-            .join(links, ["a", "b"], "left_anti"))
-    return links.unionByName(_similar(rest, texts))
+    return _similar(stored(tried), texts)
 
 
 def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
