@@ -64,12 +64,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
                  .first()[0])
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {delta} after {done} rounds")
     full = nodes.join(x, "node", "left").select("node", F.coalesce("x", F.lit(base)).alias("x"))
     total = full.agg(F.sum("x")).scalar()
     return full.select("node", (F.col("x") / total).alias("rank"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest member of each node's component, by minimum-label propagation.
 
     ``nodes(node)`` and undirected ``edges(a, b)``; returns ``node, component``.
@@ -80,7 +82,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     shared_dir(nodes.sparkSession)
     und = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iter):
+    while True:
         msgs = und.join(labels.select(F.col("node").alias("a"), "label"), "a").groupBy(
             F.col("b").alias("node")).agg(F.min("label").alias("m"))
         step = labels.join(msgs, "node", "left").select(
@@ -91,5 +93,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new.drop("_old")
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))

@@ -15,14 +15,14 @@ for Python", JMLR 13, 2012) over a replaceable lexicon table with columns
 Sums are exact decimals, so the label's "exactly zero" test is exact.
 
 Two plans compute the same scores. A small lexicon (the usual case) becomes a
-literal map inside one projection: no shuffle, no state, identical in batch and
-streaming. A lexicon beyond ``MAP_LEXICON_LIMIT`` words is joined instead:
-positions are exploded, joined on the word and regrouped by the row key.
+literal map inside one projection: no shuffle and no state. With a lexicon beyond
+``MAP_LEXICON_LIMIT`` words, a join first gives each row a map of its own words.
+Streams score inside their micro-batches, where both plans work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.text import clean_standard, letter_tokens
@@ -171,39 +171,34 @@ def score_with_map(df: DataFrame, text_col: str, lex: Column) -> DataFrame:
     return out.drop("_tokens", "_lex", "_hits", "_n", "_psum", "_ssum")
 
 
-def score_with_join(df: DataFrame, text_col: str, key_cols: list[str], lexicon: DataFrame) -> DataFrame:
-    """The same scores for lexicons too large to inline.
+def with_own_entries(df: DataFrame, text_col: str, key_cols: list[str], lexicon: DataFrame) -> DataFrame:
+    """Add ``_lexicon``: the entries of the words in each row's own text, as a map.
 
-    ``key_cols`` must identify rows. Token positions are exploded with their
-    two predecessors, joined with the lexicon on the word (a shuffle join,
-    or a broadcast when Spark's size statistics allow), aggregated per key
-    and joined back.
+    ``key_cols`` must identify rows. Each row's distinct words are joined with
+    the lexicon, so only the words that a text holds ever come together.
     """
-    lex = lexicon.select("word", "kind", "polarity", "subjectivity", "factor").dropDuplicates(["word"])
-    base = df.withColumn("processed_text", clean_standard(F.col(text_col)))
-    pos = (base.select(*key_cols, F.posexplode(letter_tokens(F.col("processed_text"))).alias("i", "tok"))
-           .withColumn("_t1", F.lag("tok", 1).over(Window.partitionBy(*key_cols).orderBy("i")))
-           .withColumn("_t2", F.lag("tok", 2).over(Window.partitionBy(*key_cols).orderBy("i"))))
-    terms = lex.where("kind = 'term'").select(F.col("word").alias("tok"), "polarity", "subjectivity")
-    ctx = lex.where("kind IN ('intensifier', 'negator')")
-    k1 = ctx.select(F.col("word").alias("_t1"), F.col("kind").alias("k1"), F.col("factor").alias("f1"))
-    k2 = ctx.select(F.col("word").alias("_t2"), F.col("kind").alias("k2"))
-    hits = (pos.join(terms, "tok").join(k1, "_t1", "left").join(k2, "_t2", "left"))
-    intens = F.coalesce(F.col("k1") == "intensifier", F.lit(False))
-    neg = F.coalesce(F.col("k1") == "negator", F.lit(False)) | (intens & F.coalesce(F.col("k2") == "negator", F.lit(False)))
-    factor = F.when(intens, F.col("f1")).otherwise(F.lit(1).cast("decimal(4,2)"))
-    sign = F.when(neg, F.lit(-0.5).cast("decimal(2,1)")).otherwise(F.lit(1).cast("decimal(2,1)"))
-    p = F.least(F.lit(1), F.greatest(F.lit(-1), F.col("polarity") * factor * sign)).cast(HIT_DECIMAL)
-    s = F.least(F.lit(1), F.greatest(F.lit(0), F.col("subjectivity") * factor)).cast(HIT_DECIMAL)
-    agg = (hits.groupBy(*key_cols)
-           .agg(F.count(F.lit(1)).alias("_n"), F.sum(p).cast(SUM_DECIMAL).alias("_psum"),
-                F.sum(s).cast(SUM_DECIMAL).alias("_ssum")))
-    joined = base.join(agg, key_cols, "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
-    return _finish(joined, text_col, "_n", "_psum", "_ssum").drop("_n", "_psum", "_ssum")
-
-
-def score_text(df: DataFrame, text_col: str, lexicon: DataFrame, key_cols: list[str] | None = None) -> DataFrame:
+    entries = (lexicon.where("word IS NOT NULL").dropDuplicates(["word"])
+               .select("word", F.struct("kind", "polarity", "subjectivity", "factor").alias("entry")))
+    words = df.select(*key_cols, F.explode(letter_tokens(clean_standard(F.col(text_col)))).alias("word")).distinct()
+    found = words.join(entries, "word").groupBy(*key_cols).agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "entry"))).alias("_lexicon"))
+    return df.join(found, key_cols, "left").select(*df.columns, "_lexicon")
+
+
+def with_lexicon(df: DataFrame, text_col: str, key_cols: list[str], lexicon: DataFrame) -> tuple[DataFrame, Column]:
+    """``df`` and the map in which to look up the words of ``text_col``, by the lexicon's checked size."""
+    if lexicon_size(lexicon) <= MAP_LEXICON_LIMIT:
+        return df, lexicon_map(lexicon)
+    return with_own_entries(df, text_col, key_cols, lexicon), F.col("_lexicon")
+
+
+def score_with_join(df: DataFrame, text_col: str, key_cols: list[str], lexicon: DataFrame) -> DataFrame:
+    """The scores of :func:`score_with_map` for a lexicon of any size."""
+    own = with_own_entries(df, text_col, key_cols, lexicon)
+    return score_with_map(own, text_col, F.col("_lexicon")).drop("_lexicon")
+
+
+def score_text(df: DataFrame, text_col: str, lexicon: DataFrame, key_cols: list[str]) -> DataFrame:
     """Score ``text_col``, choosing the plan by the lexicon's checked size."""
-    if key_cols is None or lexicon_size(lexicon) <= MAP_LEXICON_LIMIT:
-        return score_with_map(df, text_col, lexicon_map(lexicon))
-    return score_with_join(df, text_col, key_cols, lexicon)
+    df, entries = with_lexicon(df, text_col, key_cols, lexicon)
+    return score_with_map(df, text_col, entries).drop("_lexicon")

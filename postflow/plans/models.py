@@ -13,12 +13,11 @@ from postflow.plans.common import current
 from postflow.session import fresh_dir, read_table, stream_table
 from postflow.sinks.tables import read_batches
 from postflow.sources import topic as tp
+from postflow.streaming.jobs import MESSAGE_KEY
 from postflow.streaming.runner import run_batches
 from postflow.sinks.tables import write_batch
 
 N_BUCKETS = 6000
-# Largest stop-word list turned into per-language membership tests.
-MAX_STOP_WORDS = 100_000
 
 
 def hashed_tf_vectors(spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKETS) -> DataFrame:
@@ -40,37 +39,20 @@ def classify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     The fitted pipeline is saved for the streaming classifier.
     """
     r = read_table(spark, data_dir, "film_reviews")
-    model = md.fit_classifier(_train_rows(r), read_table(spark, data_dir, "lexicon"))
+    lexicon = read_table(spark, data_dir, "lexicon")
+    model = md.fit_classifier(_train_rows(r), lexicon, ["review_id"])
     model.write().overwrite().save(fresh_dir(spark, "review_classifier"))
     target = r.where("review_id % 5 = 0 OR label IS NULL")
-    return md.apply_classifier(model, target, ["review_id"])
+    return md.apply_classifier(model, target, lexicon, ["review_id"], ["review_id"])
 
 
-def _stop_word_count(tokens: F.Column, words: list[str]) -> F.Column:
-    return F.size(F.filter(tokens, lambda t: t.isin(words)))
-
-
-def _language_counts(tokens: F.Column, stop: dict[str, list[str]]) -> dict[str, F.Column]:
-    return {lang: _stop_word_count(tokens, words) for lang, words in stop.items()}
-
-
-def is_language(tokens: F.Column, stop: dict[str, list[str]], lang: str) -> F.Column:
-    """True when ``lang``'s stop words outnumber every other language's in ``tokens``."""
-    counts = _language_counts(tokens, stop)
-    mine = counts.get(lang, F.lit(0))
-    others = [c for k, c in counts.items() if k != lang]
-    best_other = F.greatest(*others, F.lit(0)) if len(others) > 1 else (others[0] if others else F.lit(0))
-    return (mine > 0) & (mine > best_other)
-
-
-def stop_words_by_lang(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
-    sw = read_table(spark, data_dir, "stop_words").limit(MAX_STOP_WORDS + 1).collect()
-    if len(sw) > MAX_STOP_WORDS:
-        raise ValueError("stop-word list too large")
-    out: dict[str, list[str]] = {}
-    for row in sw:
-        out.setdefault(row["lang"], []).append(row["word"])
-    return out
+def in_language(df: DataFrame, text_col: str, key_cols: list[str], stop_words: DataFrame, lang: str) -> DataFrame:
+    """Rows in whose text ``lang``'s stop words (``word, lang``) outnumber those of every other language."""
+    words = df.select(*key_cols, F.explode(tx.letter_tokens(F.col(text_col))).alias("word"))
+    votes = words.join(stop_words, "word").groupBy(*key_cols, "lang").agg(F.count(F.lit(1)).alias("n"))
+    won = votes.groupBy(*key_cols).agg(F.max(F.when(F.col("lang") == lang, F.col("n"))).alias("mine"),
+                                       F.max(F.when(F.col("lang") != lang, F.col("n"))).alias("other"))
+    return df.join(won.where("mine > coalesce(other, 0)"), key_cols, "left_semi")
 
 
 def classify_french_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,17 +65,16 @@ def classify_french_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml import PipelineModel
     base = fresh_dir(spark, "classify_french")
     r = read_table(spark, data_dir, "film_reviews").where("label IS NOT NULL")
-    md.fit_classifier(r, read_table(spark, data_dir, "lexicon")).write().overwrite().save(base + "/model")
+    lexicon, stop_words = (read_table(spark, data_dir, name) for name in ("lexicon", "stop_words"))
+    md.fit_classifier(r, lexicon, ["review_id"]).write().overwrite().save(base + "/model")
     model = PipelineModel.load(base + "/model")
-    stop = stop_words_by_lang(spark, data_dir)
-    msgs = tp.message_fields(tp.decode(stream_table(spark, data_dir, "topic_messages")))
-    french = msgs.where(is_language(tx.letter_tokens(F.col("tweet")), stop, "fr")).select(
-        "partition", "offset", "id", "tweet")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(md.apply_classifier(model, df.withColumn("text", F.col("tweet")),
-                                        ["partition", "offset", "id", "tweet"]), base + "/labels", batch_id)
-    run_batches(french, batch, base + "/checkpoint")
+        messages = tp.message_fields(tp.decode(df)).select(*MESSAGE_KEY, "id", "tweet")
+        french = in_language(messages, "tweet", MESSAGE_KEY, stop_words, "fr")
+        write_batch(md.apply_classifier(model, french, lexicon, MESSAGE_KEY, ["partition", "offset", "id", "tweet"],
+                                        "tweet"), base + "/labels", batch_id)
+    run_batches(stream_table(spark, data_dir, "topic_messages"), batch, base + "/checkpoint")
     return read_batches(spark, base + "/labels", "partition int, offset bigint, id bigint, tweet string, "
                                                   "label string, score double")
 
@@ -116,8 +97,7 @@ def topic_model(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """LDA topics of current posts: each post's mixture with its main topic's terms."""
     cur = current(spark, data_dir).where("text IS NOT NULL")
     docs = cur.select("id", ft.post_terms(cur).alias("terms"))
-    stop = sorted({w for ws in stop_words_by_lang(spark, data_dir).values() for w in ws})
-    topics, mixes = md.lda_topics(docs, "terms", stop, k=k)
+    topics, mixes = md.lda_topics(docs, "id", "terms", read_table(spark, data_dir, "stop_words"), k=k)
     top_terms = topics.groupBy("topic").agg(
         F.array_sort(F.collect_list(F.struct("rank", "term", "weight"))).alias("_t"))
     top_terms = top_terms.select("topic", F.transform("_t", lambda x: F.struct(x.term.alias("term"),

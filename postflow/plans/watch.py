@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.udf import typed_udf, word_count
-from postflow.operators.sentiment import lexicon_map
 from postflow.plans.common import current
 from postflow.session import fresh_dir, read_table, ship_library, stream_table
-from postflow.sinks.documents import JsonLinesWriter
+from postflow.sinks.documents import JsonLinesWriter, deliver
 from postflow.sources import topic as tp
 from postflow.streaming import jobs
+from postflow.streaming.runner import run_batches
 
 TOPIC = "topic_messages"
 
 
-def scored_messages(messages: DataFrame, lex) -> DataFrame:
-    """Valid messages scored as the sentiment job scores them (batch or stream)."""
-    return jobs.score_messages(tp.decode(messages).where("reason IS NULL"), lex)
+def scored_messages(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Valid messages scored as the sentiment job scores them."""
+    return jobs.score_messages(tp.decode(messages).where("reason IS NULL"), lexicon)
 
 
 def console_preview(spark: SparkSession, data_dir: str, rows_per_batch: int = 20) -> DataFrame:
@@ -27,14 +27,12 @@ def console_preview(spark: SparkSession, data_dir: str, rows_per_batch: int = 20
 
     Returns the scored messages the preview shows, computed over the topic.
     """
-    lex = lexicon_map(read_table(spark, data_dir, "lexicon"))
-    stream = scored_messages(stream_table(spark, data_dir, TOPIC), lex)
-    q = (stream.writeStream.format("console").outputMode("update")
-         .option("truncate", "false").option("numRows", rows_per_batch)
-         .option("checkpointLocation", fresh_dir(spark, "console_preview"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return scored_messages(read_table(spark, data_dir, TOPIC), lex)
+    lexicon = read_table(spark, data_dir, "lexicon")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        scored_messages(df, lexicon).show(rows_per_batch, truncate=False)
+    run_batches(stream_table(spark, data_dir, TOPIC), batch, fresh_dir(spark, "console_preview"), output_mode="update")
+    return scored_messages(read_table(spark, data_dir, TOPIC), lexicon)
 
 
 def foreach_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +43,11 @@ def foreach_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ship_library(spark)
     base = fresh_dir(spark, "foreach_delivery")
-    lex = lexicon_map(read_table(spark, data_dir, "lexicon"))
-    stream = scored_messages(stream_table(spark, data_dir, TOPIC), lex)
-    q = (stream.writeStream.foreach(JsonLinesWriter(base + "/rows"))
-         .option("checkpointLocation", base + "/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+    lexicon = read_table(spark, data_dir, "lexicon")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        deliver(scored_messages(df, lexicon), JsonLinesWriter(base + "/rows"), batch_id)
+    run_batches(stream_table(spark, data_dir, TOPIC), batch, base + "/checkpoint")
     schema = ("partition int, offset bigint, id bigint, tweet string, tweet_datetime string, processed_text string, "
               "polarity double, subjectivity double, sentiment string, tags array<string>")
     return spark.read.schema(schema).json(base + "/rows/*/*.jsonl")

@@ -15,34 +15,39 @@ from pyspark.sql import functions as F
 from postflow.functions import text as tx
 from postflow.functions.records import to_json_keep_nulls
 from postflow.operators.current import earliest_per_key, latest_per_key
-from postflow.operators.sentiment import score_with_map
-from postflow.sinks.tables import KeyedTable, path_exists, write_batch
+from postflow.operators.sentiment import score_text
+from postflow.sinks.tables import KeyedTable, path_exists, read_batches, write_batch
 from postflow.sources import feed, topic as tp
 from postflow.streaming.runner import run_batches
 
 SENTIMENT_COLUMNS = ["partition", "offset", "id", "tweet", "tweet_datetime", "processed_text",
                      "polarity", "subjectivity", "sentiment", "tags"]
 QUARANTINE_COLUMNS = ["partition", "offset", "reason", "raw"]
+MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
-def score_messages(decoded_valid: DataFrame, lex: Column) -> DataFrame:
-    """Scored documents of valid messages (see :func:`postflow.sources.topic.message_fields`)."""
-    s = score_with_map(tp.message_fields(decoded_valid), "tweet", lex)
+def score_messages(decoded_valid: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Scored documents of valid messages (see :func:`postflow.sources.topic.message_fields`).
+
+    For tables and micro-batches, not for a streaming DataFrame.
+    """
+    s = score_text(tp.message_fields(decoded_valid), "tweet", lexicon, MESSAGE_KEY)
     return s.withColumn("tags", tx.hashtags("tweet")).select(*SENTIMENT_COLUMNS)
 
 
-def sentiment_stream(spark: SparkSession, messages: DataFrame, lex: Column, documents: str,
-                     quarantine: str, checkpoint: str, processing_time: str | None = None):
+def sentiment_stream(messages: DataFrame, lexicon: DataFrame, documents: str, quarantine: str, checkpoint: str,
+                     processing_time: str | None = None, fmt: str = "parquet"):
     """The main job: decode, validate, clean, score and label each message.
 
     Valid messages become documents in ``documents``, one per (partition,
     offset); invalid ones go to ``quarantine`` with their reason. Both are
     written per batch id, so a restart after a failure rewrites, never repeats.
+    ``fmt`` is the file format of the documents.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         d = tp.decode(df).persist()
         try:
-            write_batch(score_messages(d.where("reason IS NULL"), lex), documents, batch_id)
+            write_batch(score_messages(d.where("reason IS NULL"), lexicon), documents, batch_id, fmt)
             write_batch(d.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS), quarantine, batch_id)
         finally:
             d.unpersist()
@@ -70,45 +75,43 @@ def dedupe_stream(spark: SparkSession, messages: DataFrame, delivered: str, chec
     return run_batches(messages, batch, checkpoint, processing_time=processing_time)
 
 
-def windowed_sentiment_stream(spark: SparkSession, messages: DataFrame, lex: Column, table: str,
-                              checkpoint: str, watermark: str | None = None,
+def windowed_sentiment_stream(messages: DataFrame, lexicon: DataFrame, table: str, checkpoint: str,
                               processing_time: str | None = None):
-    """Hourly counts and mean polarity per label, by post time.
+    """Hourly counts and polarity sums per label, by post time.
 
-    Without a watermark every hour stays open, so messages days late still
-    count in their hour; the state is one row per (hour, label). Each batch
-    emits the rows it changed (update mode), upserted into ``table``.
+    Each batch appends its own partial sums, so messages days late still count in
+    their hour and nothing written before is touched; :func:`hourly_sentiment` adds them up.
     """
-    m = tp.post_messages(messages)
-    s = score_with_map(m, "text", lex)
-    if watermark:
-        s = s.withWatermark("created", watermark)
-    agg = (s.groupBy(F.window("created", "1 hour").alias("w"), "sentiment")
-           .agg(F.count(F.lit(1)).alias("n_messages"), F.avg("polarity").alias("avg_polarity")))
-    t = KeyedTable(spark, table, ["window_start", "sentiment"], ["_batch"])
-
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "sentiment", "n_messages", "avg_polarity", F.lit(batch_id).alias("_batch"))
-        t.upsert(rows)
-    return run_batches(agg, batch, checkpoint, output_mode="update", processing_time=processing_time)
+        scored = score_text(tp.post_messages(df), "text", lexicon, MESSAGE_KEY)
+        write_batch(scored.groupBy(F.window("created", "1 hour").alias("w"), "sentiment")
+                    .agg(F.count(F.lit(1)).alias("n"), F.sum("polarity").alias("polarity")), table, batch_id)
+    return run_batches(messages, batch, checkpoint, processing_time=processing_time)
 
 
-def sliding_tag_counts_stream(spark: SparkSession, messages: DataFrame, table: str, checkpoint: str,
-                              width: str = "1 hour", slide: str = "15 minutes", watermark: str | None = None,
-                              processing_time: str | None = None):
-    """Tag counts per sliding window, upserted into ``table`` as they change."""
-    m = tp.post_messages(messages)
-    if watermark:
-        m = m.withWatermark("created", watermark)
-    tags = m.select("created", F.explode(tx.hashtags("text")).alias("tag"))
-    agg = tags.groupBy(F.window("created", width, slide).alias("w"), "tag").agg(F.count(F.lit(1)).alias("n"))
-    t = KeyedTable(spark, table, ["window_start", "tag"], ["_batch"])
+def hourly_sentiment(spark: SparkSession, table: str) -> DataFrame:
+    """The hours of :func:`windowed_sentiment_stream` over all batches so far."""
+    parts = read_batches(spark, table, "w struct<start:timestamp,end:timestamp>, sentiment string, n bigint, "
+                                       "polarity double")
+    return parts.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sentiment").agg(
+        F.sum("n").alias("n_messages"), (F.sum("polarity") / F.sum("n")).alias("avg_polarity"))
 
+
+def sliding_tag_counts_stream(messages: DataFrame, table: str, checkpoint: str, width: str = "1 hour",
+                              slide: str = "15 minutes", processing_time: str | None = None):
+    """Tag counts per sliding window; each batch appends its own, see :func:`sliding_tag_counts`."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        t.upsert(df.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           "tag", "n", F.lit(batch_id).alias("_batch")))
-    return run_batches(agg, batch, checkpoint, output_mode="update", processing_time=processing_time)
+        tags = tp.post_messages(df).select("created", F.explode(tx.hashtags("text")).alias("tag"))
+        write_batch(tags.groupBy(F.window("created", width, slide).alias("w"), "tag").agg(
+            F.count(F.lit(1)).alias("n")), table, batch_id)
+    return run_batches(messages, batch, checkpoint, processing_time=processing_time)
+
+
+def sliding_tag_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The counts of :func:`sliding_tag_counts_stream` over all batches so far."""
+    parts = read_batches(spark, table, "w struct<start:timestamp,end:timestamp>, tag string, n bigint")
+    return parts.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag").agg(
+        F.sum("n").alias("n"))
 
 
 def post_line_stream(lines: DataFrame) -> DataFrame:

@@ -80,10 +80,10 @@ def test_classifier_ignores_partitioning(spark):
 
 def test_language_vote_counts_stop_words(spark):
     stop = {"fr": ["le", "la", "et"], "en": ["the", "and"], "es": ["el", "y"]}
-    rows = [(1, ["le", "film", "et", "la", "fin"]), (2, ["the", "film", "and", "le"]),
-            (3, ["le", "the"]), (4, []), (5, ["film"])]
-    df = spark.createDataFrame(rows, "id int, tokens array<string>")
-    got = {r.id for r in df.where(models.is_language(F.col("tokens"), stop, "fr")).collect()}
+    stop_words = spark.createDataFrame([(w, lang) for lang, ws in stop.items() for w in ws], "word string, lang string")
+    rows = [(1, "Le film et la fin"), (2, "the film and le"), (3, "le the"), (4, ""), (5, "film"), (6, None)]
+    df = spark.createDataFrame(rows, "id int, text string")
+    got = {r.id for r in models.in_language(df, "text", ["id"], stop_words, "fr").collect()}
     assert got == {1}
 
 

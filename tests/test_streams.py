@@ -8,7 +8,6 @@ import pytest
 
 from compare import spark_rows
 from conftest import data_dir
-from postflow.operators.sentiment import lexicon_map
 from postflow.session import read_table
 from postflow.sinks.tables import KeyedTable, read_batches
 from postflow.streaming import jobs
@@ -41,14 +40,14 @@ def work():
 def test_sentiment_stream_restart_equals_batch(spark, work):
     d = data_dir("sf0.001")
     topic = read_table(spark, d, "topic_messages")
-    lex = lexicon_map(read_table(spark, d, "lexicon"))
+    lex = read_table(spark, d, "lexicon")
     parts = split_into_files(spark, topic, "offset", 3, os.path.join(work, "parts"))
     landing = os.path.join(work, "landing")
     docs, quarantine, ckpt = [os.path.join(work, x) for x in ("docs", "quarantine", "ckpt")]
 
     def run():
         stream = spark.readStream.schema(topic.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-        jobs.sentiment_stream(spark, stream, lex, docs, quarantine, ckpt)
+        jobs.sentiment_stream(stream, lex, docs, quarantine, ckpt)
 
     land(parts, landing, 2)
     run()
