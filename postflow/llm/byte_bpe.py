@@ -29,7 +29,7 @@ from postflow.session import ship_library
 #: The split pattern that belongs to the rank files. Letters and numbers come first, being most frequent.
 PATTERN = r""" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Memory of a task's DuckDB; larger inputs spill to the task's own temporary folder.
-MEMORY = "300MB"
+MEMORY = "150MB"
 #: Encoded pieces that a worker process keeps for its next texts.
 KEPT_PIECES = 800_000
 SLICE_CHARS, SLICE_IDS = 8_000_000, 2_000_000
@@ -180,7 +180,14 @@ def with_token_ids(df: DataFrame, ranks_path: str, text: str = "text", ids: str
     @F.pandas_udf("array<int>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(list(table.codec().encode(texts.tolist())), dtype=object)
+            held, waiting = [], 0
+            for found in table.codec().encode(texts.tolist()):
+                held.append(found)
+                waiting += len(found)
+                if waiting > SLICE_IDS:
+                    yield pd.Series(held, dtype=object)
+                    held, waiting = [], 0
+            yield pd.Series(held, dtype=object)
 
     return df.select(*replacing(df, ids), encoded(F.col(f"`{text}`")).alias(ids))
 
