@@ -4,13 +4,12 @@ Lines that say nearly the same, in one text or in many, form a component of whic
 line stays. Equal lines are found by a hash of the line. For different lines, the
 character shingles that start at each word are hashed and sorted. The range of
 hashes is cut into bands, and each band's signature is the run of least hashes
-that begins in it, from the last on to the first again. Lines that agree in a band are compared by the exact Jaccard
-similarity of their shingles, and distributed union-find joins what is similar enough.
+that begins in it, from the last on to the first again. Lines that agree in a band may
+be similar; whether they are is decided by the exact Jaccard similarity of the shingles
+that start at every character. Distributed union-find joins what is similar enough.
 
 Lines that share a band's signature are each compared with the smallest of them, so a
-group costs one comparison a line however large it is. Two similar lines that both
-differ from the smallest one in a band have their other bands to meet in; like the
-banding itself, this finds nearly all links but does not promise every one.
+group costs one comparison a line however large it is.
 """
 
 from __future__ import annotations
@@ -32,18 +31,19 @@ BROADCAST_HASHES = 2_000_000
 
 #: From U+0E00 on lie the scripts without spaces; each character there counts as a word.
 _WORD = r"(?>[\x21-\u0DFF]++|\S)"
-_SHINGLES = rf"(?=(\S.{{0,{SHINGLE_CHARS - 1}}})){_WORD}"
+_AT_WORDS = rf"(?=(\S.{{0,{SHINGLE_CHARS - 1}}})){_WORD}"
+_AT_CHARACTERS = rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))."
 _ENOUGH = rf"^(?:\s*+{_WORD}){{{MIN_WORDS}}}"
 
 
-def _shingles(line: Column) -> Column:
-    """The hashes of a line's shingles."""
-    return F.transform(F.regexp_extract_all(line, F.lit(_SHINGLES), F.lit(1)), lambda s: F.xxhash64(s))
+def _shingles(line: Column, pattern: str) -> Column:
+    """The hashes of the shingles that ``pattern`` finds in a line."""
+    return F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.xxhash64(s))
 
 
 def _band_keys(lines: DataFrame) -> DataFrame:
     """``hash, doc, keys``: the signatures of the bands that hold any of a line's hashes."""
-    lines = lines.withColumn("sorted", F.sort_array(_shingles(F.col("line"))))
+    lines = lines.withColumn("sorted", F.sort_array(_shingles(F.col("line"), _AT_WORDS)))
     # The upper 31 bits, from least to greatest signed hash, scaled to the number of bands.
     lines = lines.withColumn("in_band", F.transform("sorted", lambda h: F.shiftright(
         (F.shiftright(h, 33) + F.lit(1 << 30)) * BANDS, 31)))
@@ -62,26 +62,35 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.withColumn("hash", F.xxhash64("line"))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a < b``, hashes of lines) whose shingles are similar enough."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct())
+def _sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``hash, set``: the distinct shingles at every character of the lines ``wanted`` by hash."""
+    wanted = stored(wanted)
     if wanted.count() <= BROADCAST_HASHES:
         wanted = F.broadcast(wanted)
-    sets = (_lines(texts).select("hash", "line").join(wanted, "hash", "left_semi")
-            .select("hash", F.array_distinct(_shingles(F.col("line"))).alias("set")).dropDuplicates(["hash"]))
-    sets = stored(sets)
+    lines = _lines(texts).select("hash", "line").join(wanted, "hash", "left_semi").dropDuplicates(["hash"])
+    return stored(lines.select("hash", F.array_distinct(_shingles(F.col("line"), _AT_CHARACTERS)).alias("set")))
+
+
+def _enough(shared: Column, size_a: Column, size_b: Column) -> Column:
+    """Whether sets of these sizes are similar enough with so many shared elements."""
+    return shared >= SIMILARITY * (size_a + size_b - shared)
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a < b``, hashes of lines) whose shingles are similar enough."""
     both = (pairs.join(sets.select(F.col("hash").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("hash").alias("b"), F.col("set").alias("set_b")), "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(shared >= SIMILARITY * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+    return both.where(_enough(shared, F.size("set_a"), F.size("set_b"))).select("a", "b")
 
 
-def _links(texts: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Links ``a < b`` between similar lines with different hashes."""
+def _roots(texts: DataFrame, signatures: DataFrame) -> DataFrame:
+    """``node, root`` of the lines that are similar to a smaller one, directly or through others."""
     bands = signatures.select("hash", F.explode("keys").alias("band")).distinct()
-    met = bands.withColumn("least", F.min("hash").over(Window.partitionBy("band"))).where("hash != least")
+    met = stored(bands.withColumn("least", F.min("hash").over(Window.partitionBy("band"))).where("hash != least"))
     tried = met.select(F.col("least").alias("a"), F.col("hash").alias("b")).distinct()
-    return _similar(stored(tried), texts)
+    sets = _sets(texts, met.select(F.explode(F.array("least", "hash")).alias("hash")).distinct())
+    return connected(_similar(stored(tried), sets))
 
 
 def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -98,7 +107,7 @@ def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text
 
     hashed = _lines(texts)
     signatures = stored(_band_keys(hashed))
-    roots = connected(_links(texts, signatures))
+    roots = _roots(texts, signatures)
     owners = signatures.groupBy("hash").agg(F.min("doc").alias("owner"), F.count(F.lit(1)).alias("n"))
     # Lines that occur once and resemble no other are never looked at again.
     named = owners.join(

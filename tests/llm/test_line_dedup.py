@@ -40,3 +40,9 @@ def test_every_near_copy_in_a_large_group_is_found(spark):
     copies = [" ".join(words[:i] + [f"w{i}"] + words[i + 1:]) for i in range(len(words))]
     got = run(spark, rows(*enumerate(copies)))
     assert [k for k, t, _ in got if t] == [0]
+
+
+def test_lines_that_differ_after_the_start_of_a_long_word_stay(spark):
+    line = "Download the report from https://data.example/{}.pdf today please"
+    first, second = line.format("2023/a"), line.format("2024/b")
+    assert run(spark, rows((1, first), (2, second))) == [(1, first, 0), (2, second, 0)]
