@@ -8,8 +8,11 @@ that begins in it, from the last on to the first again. Lines that agree in a ba
 be similar; whether they are is decided by the exact Jaccard similarity of the shingles
 that start at every character. Distributed union-find joins what is similar enough.
 
-Lines that share a band's signature are each compared with the smallest of them, so a
-group costs one comparison a line however large it is.
+Lines that share a band's signature are first compared with the smallest of them, so a
+large group of near copies costs one comparison a line. Where a band then still holds
+lines of different components, its lines are compared across components. Similar
+lines share one of their rarest shingles, so only pairs that do are compared; this
+leaves out no similar pair.
 """
 
 from __future__ import annotations
@@ -84,13 +87,54 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(_enough(shared, F.size("set_a"), F.size("set_b"))).select("a", "b")
 
 
+def _rarest(sets: DataFrame) -> DataFrame:
+    """``hash, root, size, at, shingle``: the rarest shingles of each line, one of which any similar line has too.
+
+    ``at`` is the shingle's place in the line's set from the rarest on. Shingles that
+    only one line has come first and are left out, since no other line can meet them.
+    """
+    each = sets.select("hash", "root", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ranked = each.join(common, "shingle").groupBy("hash", "root", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
+    own = F.col("size") - F.size("ranked")
+    length = F.col("size") - F.floor(SIMILARITY * F.col("size")).cast("int") + 1
+    rare = F.slice("ranked", F.lit(1), F.greatest(length - own, F.lit(0)))
+    return ranked.select("hash", "root", "size", own.alias("own"), F.posexplode(rare).alias("i", "s")).select(
+        "hash", "root", "size", (F.col("own") + F.col("i")).alias("at"), "s.shingle")
+
+
+def _across(sets: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of lines with different roots that may be similar; ``sets`` has ``hash, root, set``."""
+    rare = stored(_rarest(sets))
+    # One side leaves out the lines of a shingle's smallest root, mostly its largest component.
+    mixed = rare.groupBy("shingle").agg(F.min("root").alias("top"), F.max("root").alias("last")).where("top != last")
+    x = rare.join(mixed.select("shingle", "top"), "shingle").where("root != top").alias("x")
+    y = rare.alias("y")
+    # For the rarest shingle that both have, all others they share come after it in both.
+    most = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root"))
+                 & ((F.col("y.root") == F.col("x.top")) | (F.col("x.hash") < F.col("y.hash")))
+                 & _enough(most, F.col("x.size"), F.col("y.size")))
+    return met.select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b")).distinct()
+
+
 def _roots(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     """``node, root`` of the lines that are similar to a smaller one, directly or through others."""
     bands = signatures.select("hash", F.explode("keys").alias("band")).distinct()
     met = stored(bands.withColumn("least", F.min("hash").over(Window.partitionBy("band"))).where("hash != least"))
     tried = met.select(F.col("least").alias("a"), F.col("hash").alias("b")).distinct()
     sets = _sets(texts, met.select(F.explode(F.array("least", "hash")).alias("hash")).distinct())
-    return connected(_similar(stored(tried), sets))
+    links = stored(_similar(tried, sets))
+    roots = connected(links)
+
+    members = met.select("band", "hash").unionByName(met.select("band", F.col("least").alias("hash")).distinct())
+    members = members.join(roots.withColumnRenamed("node", "hash"), "hash", "left").withColumn(
+        "root", F.coalesce("root", "hash"))
+    mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    apart = members.join(mixed, "band", "left_semi").select("hash", "root").distinct()
+    more = _similar(stored(_across(sets.join(apart, "hash"))), sets)
+    return connected(links.unionByName(more))
 
 
 def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -46,3 +46,10 @@ def test_lines_that_differ_after_the_start_of_a_long_word_stay(spark):
     line = "Download the report from https://data.example/{}.pdf today please"
     first, second = line.format("2023/a"), line.format("2024/b")
     assert run(spark, rows((1, first), (2, second))) == [(1, first, 0), (2, second, 0)]
+
+
+def test_near_copies_unlike_the_smallest_line_of_their_group_are_found(spark):
+    names = ["".join(chr(97 + (i * i + k * i + k) % 26) for i in range(40)) for k in range(6)]
+    lines = [f"Read the notes at https://data.example/{name}/{part} before Monday" for name in names for part in "ab"]
+    got = run(spark, rows(*enumerate(lines)))
+    assert [k for k, t, _ in sorted(got) if t] == [0, 2, 4, 6, 8, 10]
