@@ -3,9 +3,9 @@
 The standard library's streaming parser turns a page into lines, one for each block
 element, with the number of characters and tags in each. The ratio of text to
 tags per line is smoothed with a Gaussian and split into two clusters; runs of dense
-lines are the page's content regions. The region with most text names the part of
-the page that holds the article, and all blocks of that part are its text, short
-ones too.
+lines are the page's content regions. The article element around the region with most
+text is the article. Without one, it is the innermost part of the page that holds all
+regions, paragraphs and headings. All blocks of that part are its text, short ones too.
 """
 
 from __future__ import annotations
@@ -38,6 +38,12 @@ LEFT_OUT_WORDS = frozenset("""ad ads advert advertisement adverts alert banner b
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that can hold an article as a whole.
 PARTS = frozenset("article body div main section td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold running text.
+PROSE = HEADINGS | {"p", "blockquote", "pre"}
+#: Elements within a line of text.
+PHRASES = frozenset("""a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub
+    sup time u var""".split())
 SPREAD = 1.0
 NEARLY_ALL = 0.9
 
@@ -50,20 +56,24 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # name, left out, number of the part
-        self.parts = [(-1, "")]  # enclosing part and element of each part
-        self.lines: list[tuple[str, int, int]] = []  # text, tags, part
+        self.parts = [(-1, "", False)]  # enclosing part, element and whether it is marked, of each part
+        self.lines: list[tuple[str, int, int, bool]] = []  # text, tags, part, whether it is running text
         self.text: list[str] = []
         self.tags = 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.tags, self.open[-1][2] if self.open else 0))
+            block = next((name for name, _, _ in reversed(self.open) if name in BLOCKS), "")
+            self.lines.append((text, self.tags, self.open[-1][2] if self.open else 0, block in PROSE))
             self.tags = 0
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1
-        if tag in BLOCKS:
+        words = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        marked = tag not in ("html", "body") and not LEFT_OUT_WORDS.isdisjoint(
+            p.lower() for p in _PIECES.findall(words))
+        if tag in BLOCKS or (marked and tag not in PHRASES and tag not in VOID):
             self.end_line()
             if self.open and self.open[-1][0] == tag == "p":
                 self.open.pop()
@@ -72,17 +82,17 @@ class PageLines(HTMLParser):
         if tag in VOID:
             return
         out, part = self.open[-1][1:] if self.open else (False, 0)
-        marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        out = out or tag in LEFT_OUT or (tag not in ("html", "body", "article", "main") and not LEFT_OUT_WORDS.isdisjoint(
-            p.lower() for p in _PIECES.findall(marks)))
-        if tag in PARTS:
-            self.parts.append((part, tag))
+        out = out or tag in LEFT_OUT
+        if marked and tag in PHRASES:
+            out = True
+        elif marked or tag in PARTS:
+            self.parts.append((part, tag, marked))
             part = len(self.parts) - 1
         self.open.append((tag, out, part))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        if tag in BLOCKS:
+        if tag in BLOCKS or (self.open and self.open[-1][0] == tag and self.parts[self.open[-1][2]][1] == tag):
             self.end_line()
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
@@ -114,6 +124,38 @@ def dense(ratios: np.ndarray) -> np.ndarray:
     return smooth >= limit
 
 
+def content(lines: list[tuple[str, int, int, bool]]) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each line and whether it is dense."""
+    sizes = np.array([len(line[0]) for line in lines], float)
+    return sizes, dense(sizes / np.maximum(1, [line[1] for line in lines]))
+
+
+def held_by_parts(page: PageLines, lines: list[tuple[str, int, int, bool]], weights: np.ndarray) -> np.ndarray:
+    """The sum of the lines' weights in each part, with the parts inside it."""
+    held = np.zeros(len(page.parts))
+    for line, weight in zip(lines, weights, strict=True):
+        held[line[2]] += weight
+    for part in range(len(page.parts) - 1, 0, -1):  # an enclosing part has a smaller number
+        held[page.parts[part][0]] += held[part]
+    return held
+
+
+def without_marked(page: PageLines) -> list[tuple[str, int, int, bool]]:
+    """The page's lines outside marked parts."""
+    if not any(marked for _, _, marked in page.parts):
+        return page.lines
+    gone = [False] * len(page.parts)
+    for i, (outer, tag, marked) in enumerate(page.parts):
+        gone[i] = (outer >= 0 and gone[outer]) or (marked and tag not in ("article", "main"))
+    lines, tags = [], 0
+    for line, n, part, prose in page.lines:
+        tags += n
+        if not gone[part]:
+            lines.append((line, tags, part, prose))
+            tags = 0
+    return lines
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the article joined by blank lines; empty for a page without text."""
     page = PageLines()
@@ -122,29 +164,28 @@ def main_text(html: str | None) -> str:
         page.feed(text[at:at + (1 << 16)])
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = without_marked(page) if page.lines else []
+    if not lines:
         return ""
-    sizes = np.array([len(t) for t, _, _ in page.lines], float)
-    content = dense(sizes / np.maximum(1, [tags for _, tags, _ in page.lines]))
+    sizes, is_dense = content(lines)
 
-    # The innermost part that holds nearly all of the best region, or the article element around it.
-    edges = np.flatnonzero(np.diff(content, prepend=False, append=False))
+    # The article element around the best region, or the innermost part that holds all content.
+    edges = np.flatnonzero(np.diff(is_dense, prepend=False, append=False))
     first, last = max(zip(edges[::2], edges[1::2], strict=True), key=lambda r: sizes[r[0]:r[1]].sum())
-    held = np.zeros(len(page.parts))
-    for i in range(first, last):
-        held[page.lines[i][2]] += sizes[i]
-    for part in range(len(page.parts) - 1, 0, -1):  # an enclosing part has a smaller number
-        held[page.parts[part][0]] += held[part]
-    chosen = around = int(np.flatnonzero(held >= NEARLY_ALL * held[0])[-1])
-    while around > 0:
-        if page.parts[around][1] in ("article", "main"):
-            chosen = around
-            break
+    best = np.zeros(len(lines))
+    best[first:last] = sizes[first:last]
+    held = held_by_parts(page, lines, best)
+    around = int(np.flatnonzero(held >= NEARLY_ALL * held[0])[-1])
+    while around > 0 and page.parts[around][1] not in ("article", "main"):
         around = page.parts[around][0]
+    chosen = around
+    if not chosen:
+        held = held_by_parts(page, lines, is_dense | np.array([prose for *_, prose in lines]))
+        chosen = int(np.flatnonzero(held == held[0])[-1])
     inside = [False] * len(page.parts)
-    for i, (outer, _) in enumerate(page.parts):
+    for i, (outer, _, _) in enumerate(page.parts):
         inside[i] = i == chosen or (outer >= 0 and inside[outer])
-    return "\n\n".join(t for t, _, part in page.lines if inside[part])
+    return "\n\n".join(t for t, _, part, _ in lines if inside[part])
 
 
 def with_main_text(df: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

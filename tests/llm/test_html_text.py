@@ -21,6 +21,13 @@ def test_page_without_article_element():
     assert main_text(page) == "\n\n".join(["Head", text, text, "End."])
 
 
+def test_sections_of_unequal_length_without_article_element():
+    long, short = "Plain words of a long paragraph. " * 10, "A short paragraph closes the text, in a few plain words."
+    page = (f"<body><div><a>Home</a> <a>News</a></div><div><section><h2>One</h2><p>{long}</p><p>{long}</p></section>"
+            f"<section><h2>Two</h2><p>{short}</p><p>{short}</p></section></div></body>")
+    assert main_text(page) == "\n\n".join(["One", long.strip(), long.strip(), "Two", short, short])
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<html></html>", "plain text", "<p>un<b>closed <p>two", "<script>only", "<p>" + "a" * 300_000,
              "</div></p>x", "<nav>menu</nav>"]
