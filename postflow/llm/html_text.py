@@ -29,7 +29,7 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 #: Elements whose text is not part of an article.
 LEFT_OUT = frozenset("""aside button canvas datalist dialog footer form head header iframe input label menu nav
     noscript object option script select style svg template textarea title""".split())
-#: Words in a class, id or role that mark such parts.
+#: Words in a class, id or role that mark such parts, unless the part holds the article.
 LEFT_OUT_WORDS = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment
     comments complementary contentinfo cookie cookies disclaimer disqus footer header masthead menu modal nav navbar
     navigation newsletter notice pager pagination popup promo promoted related replies search share sharing sidebar
@@ -71,7 +71,7 @@ class PageLines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1
         words = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        marked = tag not in ("html", "body") and not LEFT_OUT_WORDS.isdisjoint(
+        marked = tag not in ("html", "body") and tag not in HEADINGS and not LEFT_OUT_WORDS.isdisjoint(
             p.lower() for p in _PIECES.findall(words))
         if tag in BLOCKS or (marked and tag not in PHRASES and tag not in VOID):
             self.end_line()
@@ -84,7 +84,7 @@ class PageLines(HTMLParser):
         out, part = self.open[-1][1:] if self.open else (False, 0)
         out = out or tag in LEFT_OUT
         if marked and tag in PHRASES:
-            out = True
+            out = out or not any(name in HEADINGS for name, _, _ in self.open)
         elif marked or tag in PARTS:
             self.parts.append((part, tag, marked))
             part = len(self.parts) - 1
@@ -141,12 +141,22 @@ def held_by_parts(page: PageLines, lines: list[tuple[str, int, int, bool]], weig
 
 
 def without_marked(page: PageLines) -> list[tuple[str, int, int, bool]]:
-    """The page's lines outside marked parts."""
+    """The page's lines outside marked parts; a marked part that holds the article stays."""
     if not any(marked for _, _, marked in page.parts):
         return page.lines
+    sizes, is_dense = content(page.lines)
+    text = held_by_parts(page, page.lines, sizes)
+    articles = [i for i, (_, tag, marked) in enumerate(page.parts) if tag in ("article", "main") and not marked and text[i]]
+    around = set()
+    for part in articles:
+        while part > 0 and part not in around:
+            around.add(part)
+            part = page.parts[part][0]
+    held = held_by_parts(page, page.lines, sizes * is_dense)
     gone = [False] * len(page.parts)
     for i, (outer, tag, marked) in enumerate(page.parts):
-        gone[i] = (outer >= 0 and gone[outer]) or (marked and tag not in ("article", "main"))
+        holds = tag in ("article", "main") or i in around or (not articles and held[i] > held[0] / 2)
+        gone[i] = (outer >= 0 and gone[outer]) or (marked and not holds)
     lines, tags = [], 0
     for line, n, part, prose in page.lines:
         tags += n

@@ -28,6 +28,15 @@ def test_sections_of_unequal_length_without_article_element():
     assert main_text(page) == "\n\n".join(["One", long.strip(), long.strip(), "Two", short, short])
 
 
+def test_marked_wrappers_and_headings_stay():
+    text = " ".join(LONG.split())
+    inner = f'<h2 id="related-work">Related work</h2><p>{LONG}</p>'
+    side = '<div class="sidebar"><p>Other posts</p></div>'
+    for body in (f"<article>{inner}</article>", f"<div>{inner}</div>"):
+        for name in ("content with-sidebar", "layout no-sidebar"):
+            assert main_text(f'<body><div class="{name}">{body}{side}</div></body>') == f"Related work\n\n{text}"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<html></html>", "plain text", "<p>un<b>closed <p>two", "<script>only", "<p>" + "a" * 300_000,
              "</div></p>x", "<nav>menu</nav>"]
