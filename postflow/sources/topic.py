@@ -9,7 +9,7 @@ itself, and the stamp may also be under ``tweet_datetime``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.sources.feed import has_key, is_object, parsed, type_at
@@ -18,6 +18,17 @@ from postflow.functions.times import parse_iso_instant
 REASONS = ["null_value", "bad_utf8", "bad_json", "not_object", "no_tweet"]
 
 
+def subscribed(spark: SparkSession, servers: str, topics: str, starting: str = "earliest",
+               options: dict[str, str] | None = None) -> DataFrame:
+    """A stream of the messages of Kafka topics (comma-separated); needs Spark's Kafka connector.
+
+    ``starting`` holds for the first start only; later ones go on from the checkpoint.
+    """
+    return (spark.readStream.format("kafka").options(**(options or {}))
+            .option("kafka.bootstrap.servers", servers).option("subscribe", topics)
+            .option("startingOffsets", starting).load())
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed value), ``reason`` (NULL when valid) and ``raw``."""
     text = F.col("value").cast("string")
