@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm import (byte_bpe, code_search, html_text, line_dedup, mixing, repetition, sharding, simhash, warc)
+from postflow.llm import (byte_bpe, code_search, html_text, line_dedup, mixing, repeated_passages, repetition, sharding, simhash,
+                          warc)
 from postflow.llm.common import stored, word_count
 from postflow.session import fresh_dir, read_table
 
@@ -95,3 +96,13 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition measures of every document and whether it passes."""
     return repetition.with_repetition(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones word for word, and a hash of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    lengths = F.transform("removed", lambda s: s["end"] - s["start"])
+    return repeated_passages.without_repeated_passages(docs).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
