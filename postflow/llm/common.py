@@ -10,6 +10,9 @@ from postflow.session import fresh_dir
 #: A word is a run of characters other than the space and the five ASCII line and tab characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Spark's setting that removes the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def word_count(text: str | Column) -> Column:
     """Number of words in a text; 0 for null."""
@@ -21,11 +24,17 @@ def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     Later steps then start from files that outlive any executor, and the work
-    before them is done once.
+    before them is done once. The shuffle files of that work are deleted at once, not
+    when the driver happens to collect garbage.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, "llm")
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -29,6 +29,8 @@ from postflow.llm.common import replacing, stored
 from postflow.session import ship_library
 
 WINDOW, GRAM = 50, 20
+#: Texts are searched so many bytes at a time, at some 60 bytes of memory each.
+SLICE_BYTES = 1 << 21
 SHARD_BYTES, GROUP_BYTES = 1 << 19, 1 << 23
 #: Stands for a missing id, which comes after all others.
 LAST = (1 << 63) - 1
@@ -150,40 +152,51 @@ def first_documents(texts: list[bytes], firsts: np.ndarray) -> list[list[dict]]:
 STRETCHES = "array<struct<start:int,end:int,first:bigint>>"
 
 
-def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a batch's ``text`` column, one after the other, and the edges of the texts."""
-    texts = [t or b"" for t in batch.column("text").to_pylist()]
-    return (np.frombuffer(b"".join(texts), np.uint8),
-            np.append(0, np.cumsum(np.array([len(t) for t in texts], np.int64))))
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The passages of a few texts at a time, with the batch they come from.
+
+    Yields ``batch, text of the slice, first text of the slice, starts, ends, anchors, bytes, edges``."""
+    for batch in batches:
+        texts = [t or b"" for t in batch.column("text").to_pylist()]
+        ends = np.cumsum([len(t) for t in texts])
+        first = 0
+        while first < len(texts):
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + SLICE_BYTES)))
+            whole = b"".join(texts[first:last])
+            edges = np.append(0, np.cumsum([len(t) for t in texts[first:last]]))
+            starts, stops, anchor = passages(np.frombuffer(whole, np.uint8), edges)
+            yield batch, np.searchsorted(edges, starts, "right") - 1, first, starts, stops, anchor, whole, edges
+            first = last
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, edges = _texts(batch)
-        starts, _, anchor = passages(data, edges)
-        doc = np.searchsorted(edges, starts, "right") - 1
-        yield pa.RecordBatch.from_arrays([pa.array(anchor), batch.column("id").take(pa.array(doc))], ["anchor", "id"])
+    for batch, doc, first, _, _, anchor, _, _ in _passages(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(anchor), batch.column("id").take(pa.array(doc + first))],
+                                         ["anchor", "id"])
 
 
 def _shared_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, edges = _texts(batch)
-        starts, ends, anchor = passages(data, edges)
-        shared = np.isin(anchor, batch.column("anchors").flatten().to_numpy())
-        starts, ends, anchor = starts[shared], ends[shared], anchor[shared]
-        doc = np.searchsorted(edges, starts, "right") - 1
-        whole = data.tobytes()
-        for i in range(0, max(1, len(starts)), 50_000):
-            part = slice(i, i + 50_000)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("id").take(pa.array(doc[part])), pa.array((starts - edges[doc])[part].astype(np.int32)),
-                pa.array(anchor[part]),
-                pa.array([whole[a:b + WINDOW - 1] for a, b in zip(starts[part].tolist(), ends[part].tolist())], pa.binary()),
-            ], ["id", "start", "anchor", "passage"])
+    held, known = None, None
+    for batch, doc, first, starts, ends, anchor, whole, edges in _passages(batches):
+        if batch is not held:
+            held, known = batch, np.unique(batch.column("anchors").flatten().to_numpy())
+        at = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
+        shared = known[at] == anchor
+        doc, starts, ends, anchor = doc[shared], starts[shared], ends[shared], anchor[shared]
+        yield pa.RecordBatch.from_arrays([
+            batch.column("id").take(pa.array(doc + first)), pa.array((starts - edges[doc]).astype(np.int32)),
+            pa.array(anchor), pa.array([whole[a:b + WINDOW - 1] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()),
+        ], ["id", "start", "anchor", "passage"])
 
 
 def _merged(group: pa.Table) -> pa.Table:
-    found = first_documents(group.column("passage").to_pylist(), group.column("first").to_numpy())
+    texts, firsts = group.column("passage").to_pylist(), group.column("first").to_numpy()
+    _, anchor, n = np.unique(group.column("anchor").to_numpy(), return_inverse=True, return_counts=True)
+    found = [[{"start": 0, "end": len(t) - WINDOW + 1, "first": f}] for t, f in zip(texts, firsts.tolist())]
+    several = np.flatnonzero(n[anchor] > 1).tolist()  # a passage alone with its anchor has nothing to be merged with
+    if several:
+        for i, stretches in zip(several, first_documents([texts[i] for i in several], firsts[several])):
+            found[i] = stretches
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first", pa.int64())]))
     return pa.table({"anchor": group.column("anchor"), "key": group.column("key"), "windows": pa.array(found, kind)})
 
@@ -211,23 +224,21 @@ def shared_spans(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
         _shared_passages, "id bigint, start int, anchor bigint, passage binary")
         .withColumn("key", F.xxhash64("passage")))
 
-    found = stored(cut.groupBy("anchor", "key", "passage").agg(F.min("id").alias("first")))
-    sizes = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("passage")).alias("bytes"))
-    found = stored(found.join(sizes, "anchor"))
-    alone = found.where("n = 1").select("anchor", "key", F.array(F.struct(
-        F.lit(0).alias("start"), (F.length("passage") - WINDOW + 1).alias("end"), "first")).alias("windows"))
-    several = found.where(F.col("n") > 1)
-    total = several.agg(F.sum(F.length("passage"))).first()[0] or 0
-    merged = (several.where(F.col("bytes") <= group_bytes)
+    found = stored(cut.groupBy("anchor", "key", "passage").agg(F.min("id").alias("first"))
+                   .withColumn("n_bytes", F.length("passage")))
+    sizes = found.groupBy("anchor").agg(F.sum("n_bytes").alias("size"))
+    # Small enough to broadcast, as each of these anchors has ``group_bytes`` of the text to itself.
+    large = F.broadcast(stored(sizes.where(F.col("size") > group_bytes).select("anchor")))
+    total = found.agg(F.sum("n_bytes")).first()[0] or 0
+    merged = (found.join(large, "anchor", "left_anti")
               .groupBy(F.pmod("anchor", F.lit(1 + total // group_bytes)).alias("group"))
               .applyInArrow(_merged, f"anchor bigint, key bigint, windows {STRETCHES}"))
-    large = _window_by_window(several.where(F.col("bytes") > group_bytes))
-    known = alone.unionByName(merged).unionByName(large)
+    known = merged.unionByName(_window_by_window(found.join(large, "anchor")))
 
     earlier = F.filter("windows", lambda w: w["first"] < F.col("id"))
     spans = F.transform(earlier, lambda w: F.struct(
         (F.col("start") + w["start"]).alias("start"), (F.col("start") + w["end"] + WINDOW - 1).alias("end")))
-    return (cut.select("id", "start", "anchor", "key").join(known, ["anchor", "key"])
+    return stored(cut.select("id", "start", "anchor", "key").join(known, ["anchor", "key"])
             .select("id", spans.alias("spans")).where(F.size("spans") > 0)
             .groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
