@@ -233,7 +233,7 @@ def shared_spans(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     merged = (found.join(large, "anchor", "left_anti")
               .groupBy(F.pmod("anchor", F.lit(1 + total // group_bytes)).alias("group"))
               .applyInArrow(_merged, f"anchor bigint, key bigint, windows {STRETCHES}"))
-    known = merged.unionByName(_window_by_window(found.join(large, "anchor")))
+    known = stored(merged.unionByName(_window_by_window(found.join(large, "anchor"))))
 
     earlier = F.filter("windows", lambda w: w["first"] < F.col("id"))
     spans = F.transform(earlier, lambda w: F.struct(
