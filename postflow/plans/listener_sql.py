@@ -90,3 +90,10 @@ WITH {q.feed_posts(_FP_EXTRA)},
 SELECT id, created_at, text, lang, retweet_count, favorite_count, full_text, user_id, user_screen_name AS screen_name,
        place_id, epoch_ms(TRY_CAST(timestamp_ms AS BIGINT)) AS received_at, file_name
 FROM f"""
+
+CONSUME_FANOUT_TOPICS_SQL = f"""
+WITH hashtags AS ({STREAM_HASHTAGS_SQL}), tokens AS ({STREAM_TOKENS_SQL}),
+  m AS (SELECT 'hashtags' AS topic, user_screen_name, file_name, line_no FROM hashtags
+        UNION ALL SELECT 'tokens', user_screen_name, file_name, line_no FROM tokens)
+SELECT topic, user_screen_name, count(*) AS n_messages, count(DISTINCT (file_name, line_no)) AS n_posts
+FROM m GROUP BY topic, user_screen_name"""

@@ -60,3 +60,21 @@ WITH {q.post_messages()},
   r AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, tag) AS rank FROM c)
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, CAST(rank AS INTEGER) AS rank, tag, n
 FROM r WHERE rank <= 10"""
+
+HOURLY_SENTIMENT_ROLLUP_SQL = f"""
+WITH {q.post_messages()},
+  first AS (SELECT *, partition * 10000000000 + "offset" AS k FROM pm
+            QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp", partition, "offset") = 1),
+  {q.scored('first', 'k', 'text')},
+  tagged AS (SELECT unnest({q.hashtags('f.text')}) AS tag, date_trunc('hour', f.created) AS hour, s.sentiment, s.polarity,
+                    s.subjectivity FROM first f JOIN scored s USING (k) WHERE f.created IS NOT NULL)
+SELECT tag, hour, sentiment, count(*) AS n_posts, avg(polarity) AS avg_polarity, avg(subjectivity) AS avg_subjectivity
+FROM tagged GROUP BY tag, hour, sentiment"""
+
+ENRICH_TOPIC_MESSAGES_SQL = f"""
+WITH {_VALID}, {q.CURRENT}, keyed AS (SELECT *, partition * 10000000000 + "offset" AS k FROM msg),
+  {q.scored('keyed', 'k', 'tweet')}
+SELECT m.partition, m."offset", m.id, s.polarity, s.subjectivity, s.sentiment, c.id IS NOT NULL AS in_archive,
+       c."user".id AS user_id, c."user".screen_name AS screen_name, c."user".followers_count AS followers_count,
+       c.lang, c.place.id AS place_id, c.retweet_count, c.favorite_count
+FROM keyed m JOIN scored s USING (k) LEFT JOIN current c ON c.id = m.id"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,8 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str],
                  descending: bool = True, parts: int = 8):
         self.spark, self.path, self.keys, self.order, self.descending = spark, path.rstrip("/"), keys, order, descending
-        self._empty = {"version": 0, "parts": parts, "schema": None, "folders": {}, "sources": {}}
+        self._empty = {"version": 0, "parts": parts, "schema": None, "folders": {}, "sources": {},
+                       "batch": -1}
 
     def _state(self) -> dict:
         fs, place = _fs(self.spark, f"{self.path}/versions")
@@ -122,9 +124,33 @@ class KeyedTable:
         state = self._state()
         return self._rows(state, parts) if state["schema"] else None
 
-    def merge(self, incoming: DataFrame) -> list[int]:
-        """Merge rows in and return the parts that changed."""
+    def last_batch(self) -> int:
+        """The last batch of a stream that was merged under its number; -1 before the first."""
+        return self._state()["batch"]
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows of the parts that hold ``keys``, to join a few keys with a large table; they must be there."""
+        state = self._state()
+        return self._rows(state, [r[0] for r in keys.select(self._part_of(state)).distinct().collect()])
+
+    def changes(self, incoming: DataFrame) -> DataFrame:
+        """What merging ``incoming`` would change: rows that enter with ``change`` 1, rows that leave with -1."""
+        state = self._state()
+        part = self._part_of(state)
+        incoming = incoming.withColumn(PART, part)
+        if not state["schema"]:
+            return self._best(None, incoming).drop("_stored", PART).withColumn("change", F.lit(1))
+        stored = self._rows(state, [r[0] for r in incoming.select(PART).distinct().collect()]).withColumn(PART, part)
+        both = self._best(stored, incoming).where("NOT _stored").drop("_stored").withColumn("change", F.lit(1))
+        keys = both.select(*[F.col(k).alias(f"_{k}") for k in self.keys])
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys])
+        return both.unionByName(stored.join(keys, same, "left_semi").withColumn("change", F.lit(-1))).drop(PART)
+
+    def merge(self, incoming: DataFrame, batch: int | None = None) -> list[int]:
+        """Merge rows in and return the parts that changed; ``batch`` numbers the micro-batch of a stream."""
         state = self._state()
+        if batch is not None:
+            state = state | {"batch": batch}
         part = self._part_of(state)
         incoming = incoming.withColumn(PART, part).persist()
         try:
@@ -138,6 +164,8 @@ class KeyedTable:
                 stored = self._rows(state, parts).withColumn(PART, part)
             if parts or not state["schema"]:
                 self._put(state, self._best(stored, incoming.where(F.col(PART).isin(parts))).drop("_stored"), parts)
+            elif batch is not None:
+                self._commit(state)
             return parts
         finally:
             incoming.unpersist()

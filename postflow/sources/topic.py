@@ -29,6 +29,15 @@ def subscribed(spark: SparkSession, servers: str, topics: str, starting: str = "
             .option("startingOffsets", starting).load())
 
 
+def subscribed_folders(spark: SparkSession, root: str, topics: list[str]) -> DataFrame:
+    """A stream of ``topic, key, value`` from topics kept as folders below ``root``, one folder a batch.
+
+    Stands in for :func:`subscribed` where topics are published to files. Folders of other topics are not read.
+    """
+    files = spark.readStream.schema("key binary, value binary").parquet(f"{root}/{{{','.join(topics)}}}/batch_id=*")
+    return files.select(F.element_at(F.split("_metadata.file_path", "/"), -3).alias("topic"), "key", "value")
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed value), ``reason`` (NULL when valid) and ``raw``."""
     text = F.col("value").cast("string")
@@ -85,5 +94,5 @@ def post_messages(messages: DataFrame) -> DataFrame:
 def object_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value is UTF-8 text holding one JSON object."""
     text = F.col("value").cast("string")
-    return (messages.withColumn("_v", F.when(F.is_valid_utf8(text), F.try_parse_json(text)))
+    return (messages.withColumn("_v", F.when(F.is_valid_utf8(text), parsed(text)))
             .where(is_object(F.col("_v"))))

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from postflow.functions import text as tx
 from postflow.functions.records import to_json_keep_nulls
-from postflow.operators.current import earliest_per_key, latest_per_key
+from postflow.operators.current import earliest_per_key
 from postflow.operators.sentiment import score_text
-from postflow.sinks.tables import KeyedTable, path_exists, read_batches, write_batch
+from postflow.sinks.documents import write_documents
+from postflow.sinks.tables import KeyedTable, read_batches, write_batch
 from postflow.sources import feed, topic as tp
 from postflow.streaming.runner import run_batches
 
@@ -35,46 +36,127 @@ def score_messages(decoded_valid: DataFrame, lexicon: DataFrame) -> DataFrame:
     return s.withColumn("tags", tx.hashtags("tweet")).select(*SENTIMENT_COLUMNS)
 
 
-def sentiment_stream(messages: DataFrame, lexicon: DataFrame, documents: str, quarantine: str, checkpoint: str,
-                     processing_time: str | None = None, fmt: str = "parquet"):
+def sentiment_stream(messages: DataFrame, lexicon: DataFrame, documents: str | None, quarantine: str, checkpoint: str,
+                     processing_time: str | None = None, fmt: str = "parquet", options: dict[str, str] | None = None):
     """The main job: decode, validate, clean, score and label each message.
 
     Valid messages become documents in ``documents``, one per (partition,
     offset); invalid ones go to ``quarantine`` with their reason. Both are
     written per batch id, so a restart after a failure rewrites, never repeats.
-    ``fmt`` is the file format of the documents.
+    ``fmt`` is the file format of the documents or, without a folder for them, the connector of a document store
+    (see :func:`postflow.sinks.documents.write_documents`).
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         d = tp.decode(df).persist()
         try:
-            write_batch(score_messages(d.where("reason IS NULL"), lexicon), documents, batch_id, fmt)
+            write_documents(score_messages(d.where("reason IS NULL"), lexicon), ["partition", "offset"], batch_id,
+                            fmt, documents, options)
             write_batch(d.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS), quarantine, batch_id)
         finally:
             d.unpersist()
     return run_batches(messages, batch, checkpoint, processing_time=processing_time)
 
 
+ARCHIVE_FIELDS = {"user_id": "user.id", "screen_name": "user.screen_name", "followers_count": "user.followers_count",
+                  "lang": "lang", "place_id": "place.id", "retweet_count": "retweet_count",
+                  "favorite_count": "favorite_count"}
+
+
+def enrich_stream(messages: DataFrame, lexicon: DataFrame, archive: KeyedTable, documents: str | None, checkpoint: str,
+                  processing_time: str | None = None, fmt: str = "parquet", options: dict[str, str] | None = None):
+    """Score each valid message and attach what ``archive``, one row per post id, knows of its post.
+
+    Only the parts of the archive that a batch's ids fall into are read. Documents
+    are written as in :func:`sentiment_stream`.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        scored = score_messages(tp.decode(df).where("reason IS NULL"), lexicon).select(
+            "partition", "offset", "id", "polarity", "subjectivity", "sentiment").persist()
+        try:
+            known = archive.lookup(scored.select("id").dropna()).select(
+                "id", F.lit(True).alias("in_archive"), *[F.col(c).alias(name) for name, c in ARCHIVE_FIELDS.items()])
+            found = scored.join(known, "id", "left").select(
+                "partition", "offset", "id", "polarity", "subjectivity", "sentiment",
+                F.coalesce("in_archive", F.lit(False)).alias("in_archive"), *ARCHIVE_FIELDS)
+            write_documents(found, ["partition", "offset"], batch_id, fmt, documents, options)
+        finally:
+            scored.unpersist()
+    return run_batches(messages, batch, checkpoint, processing_time=processing_time)
+
+
+DEDUPED_COLUMNS = ["id", "text", "created", "date_time", "partition", "offset"]
+
+
+def delivered_posts(spark: SparkSession, path: str) -> KeyedTable:
+    """Each post id once, from its earliest message."""
+    return KeyedTable(spark, path, ["id"], ["timestamp", "partition", "offset"], descending=False)
+
+
 def dedupe_stream(spark: SparkSession, messages: DataFrame, delivered: str, checkpoint: str,
                   processing_time: str | None = None):
     """Deliver each post id once, from its earliest message (timestamp, partition, offset).
 
-    The delivered output is the de-duplication state: each batch keeps its
-    earliest message per id and drops ids already delivered. Only the ids of
-    the batch are looked up, so the batch side is what gets shuffled.
+    The delivered table is the de-duplication state. It is kept in parts by id, so a batch
+    reads and changes only the parts that its own ids fall into, and a re-sent post changes nothing.
     """
-    cols = ["id", "text", "created", "date_time", "partition", "offset"]
+    table = delivered_posts(spark, delivered)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        m = earliest_per_key(tp.post_messages(df).select(*cols, "timestamp"), ["id"],
-                             ["timestamp", "partition", "offset"]).drop("timestamp")
-        if path_exists(spark, delivered):
-            seen = spark.read.parquet(delivered).select("id")
-            prior = seen.where(F.col("batch_id") != batch_id) if "batch_id" in seen.columns else seen
-            m = m.join(prior.select("id"), "id", "left_anti")
-        write_batch(m, delivered, batch_id)
+        table.merge(tp.post_messages(df).select(*DEDUPED_COLUMNS, "timestamp"))
     return run_batches(messages, batch, checkpoint, processing_time=processing_time)
 
 
+#: Scores as exact numbers, so that sums don't depend on the order or the batches they are taken in.
+EXACT = "decimal(18,16)"
+
+
+def tag_hour_sums(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Posts and score sums per hashtag, hour and label; ``change`` says how often a post counts."""
+    scored = score_text(posts, "text", lexicon, ["partition", "offset", "change"]).select(
+        F.explode(tx.hashtags("text")).alias("tag"), F.date_trunc("hour", "created").alias("hour"), "sentiment", "change",
+        *[(F.col(c).cast(EXACT) * F.col("change")).alias(c) for c in ("polarity", "subjectivity")])
+    return scored.where("hour IS NOT NULL").groupBy("tag", "hour", "sentiment").agg(
+        F.sum("change").alias("n"), F.sum("polarity").alias("polarity"), F.sum("subjectivity").alias("subjectivity"))
+
+
+def tag_rollup_stream(spark: SparkSession, messages: DataFrame, lexicon: DataFrame, delivered: str, rollup: str,
+                      checkpoint: str, processing_time: str | None = None):
+    """Extend the hourly rollup of hashtags by each batch's new posts, each post id counted once.
+
+    A batch appends sums of its own and leaves earlier ones alone. Where a message turns out to be
+    earlier than the one that counted for its post, the old one is taken off and the new one added. The sums are written
+    before the delivered posts that they follow from, and those carry the batch's number, so a
+    batch that is repeated after a failure at any point counts once.
+    """
+    table = delivered_posts(spark, delivered)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        if batch_id <= table.last_batch():
+            return
+        posts = tp.post_messages(df).select(*DEDUPED_COLUMNS, "timestamp").persist()
+        try:
+            write_batch(tag_hour_sums(table.changes(posts), lexicon), rollup, batch_id)
+            table.merge(posts, batch_id)
+        finally:
+            posts.unpersist()
+    return run_batches(messages, batch, checkpoint, processing_time=processing_time)
+
+
+def hourly_tags(sums: DataFrame) -> DataFrame:
+    """The rollup's rows, from the sums of all batches or of :func:`rebuilt_tag_sums`."""
+    return sums.groupBy("tag", "hour", "sentiment").agg(
+        F.sum("n").alias("n_posts"), F.sum("polarity").alias("p"), F.sum("subjectivity").alias("s")).where(
+        "n_posts > 0").select("tag", "hour", "sentiment", "n_posts",
+                              (F.col("p").cast("double") / F.col("n_posts")).alias("avg_polarity"),
+                              (F.col("s").cast("double") / F.col("n_posts")).alias("avg_subjectivity"))
+
+
+def rebuilt_tag_sums(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The sums of the whole topic in one batch, to replace or check a rollup."""
+    posts = earliest_per_key(tp.post_messages(messages), ["id"], ["timestamp", "partition", "offset"])
+    return tag_hour_sums(posts.select(*DEDUPED_COLUMNS, F.lit(1).alias("change")), lexicon)
+
+
 def windowed_sentiment_stream(messages: DataFrame, lexicon: DataFrame, table: str, checkpoint: str,
                               processing_time: str | None = None):
     """Hourly counts and polarity sums per label, by post time.
@@ -147,6 +229,26 @@ def publish_batches(stream: DataFrame, topic_dir: str, checkpoint: str, fmt: str
     return run_batches(stream, batch, checkpoint, processing_time=processing_time)
 
 
+def author_counts_stream(messages: DataFrame, counts: str, checkpoint: str, processing_time: str | None = None):
+    """Count the fan-out messages of each topic by author and source line; see :func:`author_counts`.
+
+    ``messages`` has ``topic`` and ``value``, from one topic or several. Each batch appends its own counts.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        read = df.select("topic", F.from_json(F.col("value").cast("string"),
+                                              "user_screen_name string, file_name string, line_no bigint").alias("m"))
+        write_batch(read.select("topic", "m.*").groupBy("topic", "user_screen_name", "file_name", "line_no").agg(
+            F.count(F.lit(1)).alias("n")), counts, batch_id)
+    return run_batches(messages, batch, checkpoint, processing_time=processing_time)
+
+
+def author_counts(spark: SparkSession, counts: str) -> DataFrame:
+    """Messages and distinct source lines per topic and author over all batches so far."""
+    lines = read_batches(spark, counts).groupBy("topic", "user_screen_name", "file_name", "line_no").agg(F.sum("n").alias("n"))
+    return lines.groupBy("topic", "user_screen_name").agg(
+        F.sum("n").alias("n_messages"), F.count(F.lit(1)).alias("n_posts"))
+
+
 def hashtag_pieces(lines: DataFrame, rule_tag: str = "#voltix") -> DataFrame:
     """Hashtag fan-out rows of tracked posts (their tokens include ``rule_tag``)."""
     p = post_line_stream(lines).where(F.array_contains(tx.track_tokens("text"), rule_tag.lower()))

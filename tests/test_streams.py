@@ -93,7 +93,7 @@ def test_dedupe_never_repeats_an_id(spark, work):
         land(parts, landing, k)
         stream = spark.readStream.schema(topic.schema).option("maxFilesPerTrigger", 1).parquet(landing)
         jobs.dedupe_stream(spark, stream, out, ckpt)
-    got = read_batches(spark, out)
+    got = jobs.delivered_posts(spark, out).read()
     assert got.count() == got.select("id").distinct().count()
     from postflow.sources import topic as tp
     assert got.count() == tp.post_messages(topic).select("id").distinct().count()
