@@ -12,6 +12,7 @@ from postflow.plans.common import current, posts
 from postflow.session import fresh_dir, read_table
 from postflow.sinks.tables import KeyedTable
 from postflow.sources import topic as tp
+from postflow.sources import typed
 from postflow.sources.feed import classify_lines, deleted_ids, is_object, post_lines
 
 ENGAGEMENT_COLUMNS = ["user_id", "user", "tweet_id", "tweet", "created_at", "lang",
@@ -76,6 +77,26 @@ def feed_field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.startswith(F.schema_of_variant("value"), F.lit("OBJECT"))).alias("n_object"))
 
 
+def typed_feed_table(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Write all JSON objects of the feed as one typed table and list the fields they have.
+
+    Beside the table lie the lines that are no objects and the number of rows written per landed file.
+    """
+    base = state or fresh_dir(spark, "typed_feed")
+    c = classify_lines(feed_lines(spark, data_dir)).persist()
+    try:
+        records = c.where(is_object(F.col("_v")))
+        typed.write_typed(records, "_v", ["file_name", "line_no", "landed_at"], base + "/records")
+        c.where(~is_object(F.col("_v"))).select("file_name", "line_no", "landed_at", "line").write.mode(
+            "overwrite").parquet(base + "/rejected_lines")
+        (spark.read.schema("file_name string").parquet(base + "/records").groupBy("file_name")
+         .agg(F.count(F.lit(1)).alias("n_rows")).write.mode("overwrite").parquet(base + "/file_counts"))
+        typed.field_report(records, "_v", "landed_at").write.mode("overwrite").parquet(base + "/fields")
+    finally:
+        c.unpersist()
+    return spark.read.parquet(base + "/fields")
+
+
 def landing_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: line kinds, landing time and lateness of the file."""
     c = classify_lines(feed_lines(spark, data_dir))

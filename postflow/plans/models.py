@@ -3,11 +3,13 @@ its streaming use, clustering and topic models."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions import text as tx
 from postflow.operators import features as ft
+from postflow.operators import language as lg
 from postflow.operators import models as md
 from postflow.plans.common import current
 from postflow.session import fresh_dir, read_table, stream_table
@@ -107,3 +109,16 @@ def topic_model(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
                  F.array_max("mixture").alias("topic_weight"))
     return m.join(F.broadcast(top_terms), "topic", "left").select("id", "topic", "topic_weight", "mixture",
                                                                   "topic_terms")
+
+
+def detect_post_language(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Languages of posts that lack one, learnt from the others; every fifth post is held out to check them.
+
+    The model is saved to ``model_dir`` (by default a new folder) for use on new posts, and the saved one is applied.
+    """
+    cur = current(spark, data_dir).select("id", "lang", "text")
+    known = F.coalesce(F.col("lang") != "und", F.lit(False))
+    model_dir = model_dir or fresh_dir(spark, "language_model")
+    lg.fit_languages(cur.where(known & (F.col("id") % 5 != 0))).write().overwrite().save(model_dir)
+    found = lg.detect_language(PipelineModel.load(model_dir), cur.where(~known | (F.col("id") % 5 == 0)))
+    return found.select("id", "lang", "predicted_lang", "confidence")

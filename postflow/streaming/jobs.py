@@ -19,6 +19,7 @@ from postflow.operators.sentiment import score_text
 from postflow.sinks.documents import write_documents
 from postflow.sinks.tables import KeyedTable, read_batches, write_batch
 from postflow.sources import feed, topic as tp
+from postflow.sources.envelope import typed_envelopes
 from postflow.streaming.runner import run_batches
 
 SENTIMENT_COLUMNS = ["partition", "offset", "id", "tweet", "tweet_datetime", "processed_text",
@@ -229,6 +230,24 @@ def publish_batches(stream: DataFrame, topic_dir: str, checkpoint: str, fmt: str
     return run_batches(stream, batch, checkpoint, processing_time=processing_time)
 
 
+def typed_archive_stream(messages: DataFrame, table: str, misfits: str, checkpoint: str,
+                         processing_time: str | None = None):
+    """Keep each message's envelope in typed columns, with what they can't hold in ``rest``.
+
+    Messages with declared fields of another type are also listed in the table ``misfits``.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        rows = typed_envelopes(df).persist()
+        try:
+            write_batch(rows, table, batch_id)
+            write_batch(rows.where(F.size("misfits") > 0).select(
+                *MESSAGE_KEY, F.concat(F.lit("wrong type: "), F.array_join("misfits", ", ")).alias("reason"), "rest"),
+                misfits, batch_id)
+        finally:
+            rows.unpersist()
+    return run_batches(messages, batch, checkpoint, processing_time=processing_time)
+
+
 def author_counts_stream(messages: DataFrame, counts: str, checkpoint: str, processing_time: str | None = None):
     """Count the fan-out messages of each topic by author and source line; see :func:`author_counts`.
 
@@ -272,8 +291,8 @@ PLACE_COLUMNS = ["file_name", "line_no", "id", "created_at", "text", "user_id",
 
 
 def place_rows(lines: DataFrame) -> DataFrame:
-    """Relational rows of post lines that carry a place object."""
-    c = feed.classify_lines(lines).where(F.col("kind") == "post")
+    """Relational rows of classified lines (see :func:`postflow.sources.feed.classify_lines`) with a place object."""
+    c = lines.where(F.col("kind") == "post")
     c = c.where(F.startswith(feed.type_at(F.col("_v"), "$.place"), F.lit("OBJECT")))
     c = c.select("file_name", "line_no", *feed.post_fields(F.col("_v")))
     from postflow.functions.geo import first_vertex
@@ -287,21 +306,23 @@ def places_stream(spark: SparkSession, lines: DataFrame, table: str, batch_log:
                   jdbc: dict | None = None, processing_time: str | None = None):
     """Append place rows of each landed batch to a relational table.
 
-    Each batch also records how many post lines it parsed. With ``jdbc``
+    Each batch also records how many post lines each of its files had; lines are parsed once. With ``jdbc``
     (``url``, ``table``, ``props``) rows go through the JDBC writer, skipping
     keys already loaded; otherwise into ``table`` keyed by batch id.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
-        c = feed.classify_lines(df)
-        n_posts = c.where("kind = 'post'").count()
-        rows = place_rows(df)
-        if jdbc:
-            from postflow.sinks.jdbc import append_new
-            append_new(spark, rows, jdbc["url"], jdbc["table"], ["file_name", "line_no"], jdbc.get("props"))
-        else:
-            write_batch(rows, table, batch_id)
-        write_batch(spark.createDataFrame([(batch_id, n_posts)], "batch bigint, n_posts bigint"),
-                    batch_log, batch_id)
+        c = feed.classify_lines(df).persist()
+        try:
+            rows = place_rows(c)
+            if jdbc:
+                from postflow.sinks.jdbc import append_new
+                append_new(spark, rows, jdbc["url"], jdbc["table"], ["file_name", "line_no"], jdbc.get("props"))
+            else:
+                write_batch(rows, table, batch_id)
+            write_batch(c.groupBy("file_name").agg(F.count_if(F.col("kind") == "post").alias("n_posts")),
+                        batch_log, batch_id)
+        finally:
+            c.unpersist()
     return run_batches(lines, batch, checkpoint, processing_time=processing_time)
 
 
