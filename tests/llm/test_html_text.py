@@ -1,3 +1,5 @@
+import time
+
 from postflow.llm.html_text import main_text, with_main_text
 
 LONG = "Many plain words stand in this paragraph of the article, without any markup between them. " * 3
@@ -37,6 +39,45 @@ def test_marked_wrappers_and_headings_stay():
             assert main_text(f'<body><div class="{name}">{body}{side}</div></body>') == f"Related work\n\n{text}"
 
 
+def test_comments_marked_up_as_articles_go():
+    text = " ".join(LONG.split())
+    said = f"<p>{LONG} {LONG} said a reader</p>"  # made up for the test
+    article = f"<article><p>{LONG}</p></article>"
+    for comments in (f'<div class="comments"><article>{said}</article></div>', f'<article class="comment">{said}</article>'):
+        assert main_text(f"<body>{article}{comments}</body>") == text
+        assert main_text(f'<main><div class="with-sidebar">{article}</div>{comments}</main>') == text
+
+
+def test_form_around_the_page_stays():
+    text = " ".join(LONG.split())
+    for body in (f"<article><p>{LONG}</p></article>", f"<div><p>{LONG}</p></div>"):
+        assert main_text(f"<body><form><nav>Menu</nav>{body}<form>Send</form></form></body>") == text
+
+
+def test_density_leaves_out_stray_lines_without_article_element():
+    text = " ".join(LONG.split())
+    page = (f"<body><div><p>Welcome, sign in</p></div><div><h1>Head</h1><div><p>{LONG}</p><p>{LONG}</p></div></div>"
+            "<div><h3>Latest posts</h3><ul><li><a>One</a></li></ul></div><div><p>All rights reserved</p></div></body>")
+    assert main_text(page) == f"Head\n\n{text}\n\n{text}"
+
+
+def test_only_the_last_word_of_a_name_marks_running_text():
+    page = f"<article><p>{LONG}</p><p class='share-price'>Up <b id='ad-rate'>two</b></p><p class='cookie-notice'>No</p></article>"
+    assert main_text(page) == " ".join(LONG.split()) + "\n\nUp two"
+
+
+def test_time_grows_with_the_number_of_open_tags():
+    def seconds(n: int) -> float:
+        pages = ["<i>x</b>" * n, "<div>x</i>" * n, "<article>x</p>" * n, "<b><div>" + "<i>x</b>" * n, "<section>x" * n]
+        start = time.process_time()
+        for page in pages:
+            assert "x" in main_text(page)
+        return time.process_time() - start
+
+    seconds(1_000)
+    assert seconds(80_000) < 24 * seconds(10_000)
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<html></html>", "plain text", "<p>un<b>closed <p>two", "<script>only", "<p>" + "a" * 300_000,
              "</div></p>x", "<nav>menu</nav>"]
