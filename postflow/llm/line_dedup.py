@@ -36,55 +36,68 @@ BROADCAST_HASHES = 2_000_000
 _WORD = r"(?>[\x21-\u0DFF]++|\S)"
 _AT_WORDS = rf"(?=(\S.{{0,{SHINGLE_CHARS - 1}}})){_WORD}"
 _AT_CHARACTERS = rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))."
-_ENOUGH = rf"^(?:\s*+{_WORD}){{{MIN_WORDS}}}"
 
 
 def _shingles(line: Column, pattern: str) -> Column:
-    """The hashes of the shingles that ``pattern`` finds in a line."""
-    return F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.xxhash64(s))
+    """The shingles that ``pattern`` finds in a line."""
+    return F.regexp_extract_all(line, F.lit(pattern), F.lit(1))
 
 
 def _band_keys(lines: DataFrame) -> DataFrame:
-    """``hash, doc, keys``: the signatures of the bands that hold any of a line's hashes."""
-    lines = lines.withColumn("sorted", F.sort_array(_shingles(F.col("line"), _AT_WORDS)))
-    # The upper 31 bits, from least to greatest signed hash, scaled to the number of bands.
-    lines = lines.withColumn("in_band", F.transform("sorted", lambda h: F.shiftright(
-        (F.shiftright(h, 33) + F.lit(1 << 30)) * BANDS, 31)))
+    """``hash, doc, keys``: the signatures of a line's bands, null for a band that holds none of its hashes."""
+    lines = lines.select("hash", "doc", F.sort_array(F.transform(
+        _shingles(F.col("line"), _AT_WORDS), lambda s: F.xxhash64(s))).alias("sorted"))
+    # The bands' lower ends are sorted in among the hashes, so their places tell where each band begins.
+    ends = [-(1 << 63) + (i << 64) // BANDS for i in range(BANDS)]
+    lines = lines.withColumn("marked", F.sort_array(F.concat("sorted", F.array(*map(F.lit, ends)))))
+    begins = [(F.array_position("marked", F.lit(end)) - (i + 1)).cast("int").alias(f"b{i}") for i, end in enumerate(ends)]
+    lines = lines.select("hash", "doc", "sorted", F.size("sorted").alias(f"b{BANDS}"), *begins)
 
-    def signature(band: Column, i: Column) -> Column:
-        run = [F.get("sorted", (i + j) % F.size("sorted")) for j in range(ROWS)]
-        return F.when((i == 0) | (F.get("in_band", i - 1) != band), F.xxhash64(band, *run))
+    def signature(i: int) -> Column:
+        run = [F.get("sorted", (F.col(f"b{i}") + j) % F.col(f"b{BANDS}")) for j in range(ROWS)]
+        return F.when(F.col(f"b{i}") < F.col(f"b{i + 1}"), F.xxhash64(F.lit(i), *run))
 
-    return lines.select("hash", "doc", F.array_compact(F.transform("in_band", signature)).alias("keys"))
+    return lines.select("hash", "doc", F.array(*map(signature, range(BANDS))).alias("keys"))
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    """``doc, at, line, hash`` of every line that takes part, in lower case."""
+def _lines(texts: DataFrame, min_words: int) -> DataFrame:
+    """``row_key, doc, at, line, hash`` of every line that takes part, in lower case."""
     lines = texts.select("row_key", "doc", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.where(F.col("line").rlike(_ENOUGH)).withColumn("line", F.lower("line"))
-    return lines.withColumn("hash", F.xxhash64("line"))
+    if min_words:
+        lines = lines.where(F.col("line").rlike(rf"^(?:\s*+{_WORD}){{{min_words}}}"))
+    return lines.withColumn("line", F.lower("line")).withColumn("hash", F.xxhash64("line"))
 
 
-def _sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``hash, set``: the distinct shingles at every character of the lines ``wanted`` by hash."""
-    wanted = stored(wanted)
-    if wanted.count() <= BROADCAST_HASHES:
-        wanted = F.broadcast(wanted)
-    lines = _lines(texts).select("hash", "line").join(wanted, "hash", "left_semi").dropDuplicates(["hash"])
-    return stored(lines.select("hash", F.array_distinct(_shingles(F.col("line"), _AT_CHARACTERS)).alias("set")))
+def _few(df: DataFrame) -> DataFrame:
+    """``df``, a stored table of one or two hashes a row, marked for broadcast if it is small enough."""
+    return F.broadcast(df) if df.count() <= BROADCAST_HASHES else df
+
+
+def _sets(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``hash, set, size``: the distinct shingles at every character of the lines ``wanted`` by hash.
+
+    Shingles are held as 32-bit hashes. Two of the some hundred shingles of a pair of lines share one
+    by chance once in tens of thousands of pairs, and then count as one shingle.
+    """
+    lines = lines.select("hash", "line").join(_few(stored(wanted)), "hash", "left_semi").dropDuplicates(["hash"])
+    hashes = F.transform(_shingles(F.col("line"), _AT_CHARACTERS), lambda s: F.hash(s))
+    return stored(lines.select("hash", F.array_distinct(hashes).alias("set")).withColumn("size", F.size("set")))
 
 
 def _enough(shared: Column, size_a: Column, size_b: Column) -> Column:
     """Whether sets of these sizes are similar enough with so many shared elements."""
-    return shared >= SIMILARITY * (size_a + size_b - shared)
+    return shared * (1 + SIMILARITY) >= SIMILARITY * (size_a + size_b) - 1e-6
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (``a < b``, hashes of lines) whose shingles are similar enough."""
-    both = (pairs.join(sets.select(F.col("hash").alias("a"), F.col("set").alias("set_a")), "a")
+    sizes = sets.select("hash", "size")
+    alike = (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
+             .where(_enough(F.least("size_a", "size_b"), F.col("size_a"), F.col("size_b"))))
+    both = (_few(stored(alike)).join(sets.select(F.col("hash").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("hash").alias("b"), F.col("set").alias("set_b")), "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(_enough(shared, F.size("set_a"), F.size("set_b"))).select("a", "b")
+    return both.where(_enough(shared, F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 
 def _rarest(sets: DataFrame) -> DataFrame:
@@ -93,7 +106,7 @@ def _rarest(sets: DataFrame) -> DataFrame:
     ``at`` is the shingle's place in the line's set from the rarest on. Shingles that
     only one line has come first and are left out, since no other line can meet them.
     """
-    each = sets.select("hash", "root", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    each = sets.select("hash", "root", "size", F.explode("set").alias("shingle"))
     common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     ranked = each.join(common, "shingle").groupBy("hash", "root", "size").agg(
         F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
@@ -119,39 +132,41 @@ def _across(sets: DataFrame) -> DataFrame:
     return met.select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b")).distinct()
 
 
-def _roots(texts: DataFrame, signatures: DataFrame) -> DataFrame:
+def _roots(lines: DataFrame, signatures: DataFrame) -> DataFrame:
     """``node, root`` of the lines that are similar to a smaller one, directly or through others."""
-    bands = signatures.select("hash", F.explode("keys").alias("band")).distinct()
-    met = stored(bands.withColumn("least", F.min("hash").over(Window.partitionBy("band"))).where("hash != least"))
+    bands = signatures.select("hash", F.explode("keys").alias("band")).where("band IS NOT NULL")
+    groups = bands.groupBy("band").agg(F.min("hash").alias("least"), F.max("hash").alias("last")).where("least != last")
+    met = stored(bands.join(_few(stored(groups.select("band", "least"))), "band").where("hash != least").distinct())
     tried = met.select(F.col("least").alias("a"), F.col("hash").alias("b")).distinct()
-    sets = _sets(texts, met.select(F.explode(F.array("least", "hash")).alias("hash")).distinct())
+    sets = _sets(lines, met.select(F.explode(F.array("least", "hash")).alias("hash")).distinct())
     links = stored(_similar(tried, sets))
     roots = connected(links)
 
-    members = met.select("band", "hash").unionByName(met.select("band", F.col("least").alias("hash")).distinct())
-    members = members.join(roots.withColumnRenamed("node", "hash"), "hash", "left").withColumn(
-        "root", F.coalesce("root", "hash"))
+    # The least line of a band has been compared with all others, so only these are left to compare.
+    members = met.join(roots.withColumnRenamed("node", "hash"), "hash", "left").select(
+        "band", "hash", F.coalesce("root", "hash").alias("root"))
     mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     apart = members.join(mixed, "band", "left_semi").select("hash", "root").distinct()
-    more = _similar(stored(_across(sets.join(apart, "hash"))), sets)
+    more = _similar(stored(_across(sets.join(_few(stored(apart)), "hash"))), sets)
     return connected(links.unionByName(more))
 
 
-def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
+                           min_words: int = MIN_WORDS) -> DataFrame:
     """``df`` with one line left of every group of near-equal lines, and ``n_removed_lines`` added.
 
     The line stays that comes first in the row with the smallest key. Lines of fewer
-    than five words always stay, blank ones too, and the order of lines never
-    changes. A text may lose all its lines and is then empty; null stays null. Rows
+    than ``min_words`` words always stay, and the order of lines never changes. Blank
+    lines stay unless ``min_words`` is 0. A text may lose all its lines and is then empty; null stays null. Rows
     that agree in key and text are treated alike, and null keys come last.
     """
     rows = df.select(F.struct("*").alias("row"), F.col(f"`{key}`").alias("doc"), F.col(f"`{text}`").alias("text"))
     rows = rows.withColumn("row_key", F.xxhash64(F.col("doc").cast("string"), "text"))
     texts = rows.select("row_key", "doc", "text")
 
-    hashed = _lines(texts)
+    hashed = _lines(texts, min_words)
     signatures = stored(_band_keys(hashed))
-    roots = _roots(texts, signatures)
+    roots = _roots(hashed, signatures)
     owners = signatures.groupBy("hash").agg(F.min("doc").alias("owner"), F.count(F.lit(1)).alias("n"))
     # Lines that occur once and resemble no other are never looked at again.
     named = owners.join(
@@ -169,5 +184,5 @@ def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text
     left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.map_contains_key(gone, i)), "\n")
     changed = F.when(F.size("drop") > 0, left).otherwise(F.col("text"))
     return rows.join(dropped, "row_key", "left").select(
-        *[changed.alias(c) if c == text else F.col(f"row.`{c}`") for c in df.columns if c != "n_removed_lines"],
+        *[changed.alias(c) if c == text else F.col(f"row.`{c}`") for c in df.columns if c.lower() != "n_removed_lines"],
         F.coalesce(F.size("drop"), F.lit(0)).alias("n_removed_lines"))

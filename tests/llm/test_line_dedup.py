@@ -1,3 +1,5 @@
+import random
+
 from postflow.llm.line_dedup import without_repeated_lines
 
 A = "the quick brown fox jumps over the lazy dog while seven wise owls watch from an old oak tree near the river bank"
@@ -53,3 +55,41 @@ def test_near_copies_unlike_the_smallest_line_of_their_group_are_found(spark):
     lines = [f"Read the notes at https://data.example/{name}/{part} before Monday" for name in names for part in "ab"]
     got = run(spark, rows(*enumerate(lines)))
     assert [k for k, t, _ in sorted(got) if t] == [0, 2, 4, 6, 8, 10]
+
+
+def test_callers_choose_the_shortest_line_that_takes_part(spark):
+    df = spark.createDataFrame([(1, "Read more\n\nEnd."), (2, "End.\nRead more\nOnce")], "doc_id bigint, text string")
+    assert [r.text for r in without_repeated_lines(df, min_words=2).orderBy("doc_id").collect()] == [
+        "Read more\n\nEnd.", "End.\nOnce"]
+    assert [r.text for r in without_repeated_lines(df, min_words=0).orderBy("doc_id").collect()] == [
+        "Read more\n\nEnd.", "Once"]
+
+
+def test_links_agree_with_a_comparison_of_all_lines(spark):
+    """At least nine in ten of the lines that an all-pairs search joins to an earlier one are found."""
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(300)]
+    lines = []
+    for _ in range(40):
+        base = rng.choices(words, k=20)
+        for _ in range(4):
+            copy = list(base)
+            for i in rng.sample(range(20), rng.choice([0, 1, 1, 2, 4])):
+                copy[i] = rng.choice(words)
+            lines.append(" ".join(copy))
+    sets = [{line[i:i + 8] for i in range(len(line))} for line in lines]
+    root = list(range(len(lines)))
+
+    def find(i):
+        return i if root[i] == i else find(root[i])
+
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if len(a & sets[j]) >= 0.8 * len(a | sets[j]):
+                low, high = sorted((find(i), find(j)))
+                root[high] = low
+    repeated = {i for i in range(len(lines)) if find(i) != i}
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    removed = {r.doc_id for r in without_repeated_lines(df).where("n_removed_lines > 0").collect()}
+    assert len(repeated) > 30
+    assert removed <= repeated and len(removed) >= 0.9 * len(repeated)
