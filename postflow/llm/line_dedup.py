@@ -108,7 +108,7 @@ def _rarest(sets: DataFrame) -> DataFrame:
     """
     each = sets.select("hash", "root", "size", F.explode("set").alias("shingle"))
     common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    ranked = each.join(common, "shingle").groupBy("hash", "root", "size").agg(
+    ranked = each.join(_few(stored(common)), "shingle").groupBy("hash", "root", "size").agg(
         F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
     own = F.col("size") - F.size("ranked")
     length = F.col("size") - F.floor(SIMILARITY * F.col("size")).cast("int") + 1
