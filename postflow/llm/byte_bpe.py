@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import count, islice
+from functools import cache
+from itertools import accumulate, count, islice
 
 import numpy as np
 import pandas as pd
@@ -26,8 +28,8 @@ from pyspark.sql import functions as F
 from postflow.llm.common import replacing
 from postflow.session import ship_library
 
-#: The split pattern that belongs to the rank files. Letters and numbers come first, being most frequent.
-PATTERN = r""" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The split pattern that belongs to the rank files.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Memory of a task's DuckDB; larger inputs spill to the task's own temporary folder.
 MEMORY = "150MB"
 #: Encoded pieces that a worker process keeps for its next texts.
@@ -37,27 +39,28 @@ SLICE_CHARS, SLICE_IDS = 8_000_000, 2_000_000
 #: In each round, ``least`` holds a piece's lowest rank and the leftmost position that has it. All
 #: its pairs of that rank are contracted at once, from left to right, and runs such as "aaaa" pair
 #: up from their start. Where a contraction could make a pair of still lower rank (``alone``), only
-#: the leftmost is. Windows without an order follow the rows as they lie, which one thread keeps.
+#: the leftmost is. Every window states its order, since joins may move rows.
 ENCODE = """
 WITH RECURSIVE state(piece, pos, token, round) AS (
     SELECT piece, pos, token, 0 FROM start
   UNION ALL
     (WITH pairs AS MATERIALIZED (
         SELECT s.piece, s.pos, s.token, s.round, m.rank, m.alone
-        FROM (SELECT *, lead(token) OVER () AS next, lead(piece) OVER () AS next_piece FROM state) s
+        FROM (SELECT *, lead(token) OVER w AS next, lead(piece) OVER w AS next_piece FROM state
+              WINDOW w AS (ORDER BY piece, pos)) s
         LEFT JOIN merges m ON m.a = s.token AND m.b = s.next AND s.piece = s.next_piece),
     least AS (
         SELECT piece, min(rank::BIGINT << 32 | pos) AS least FROM pairs WHERE rank IS NOT NULL GROUP BY piece),
     lowest AS (
-        SELECT p.*, row_number() OVER () AS place,
+        SELECT p.*, row_number() OVER (ORDER BY piece, pos) AS place,
                coalesce(rank = least >> 32 AND (NOT alone OR pos = least & 4294967295), false) AS is_lowest
         FROM pairs p JOIN least USING (piece)),
     contracted AS (
         SELECT *, is_lowest AND (place - coalesce(max(if(is_lowest, NULL, place)) OVER (
-                      ROWS UNBOUNDED PRECEDING), 0)) % 2 = 1 AS merged
+                      ORDER BY place ROWS UNBOUNDED PRECEDING), 0)) % 2 = 1 AS merged
         FROM lowest)
     SELECT piece, pos, if(merged, rank, token), round + 1
-    FROM (SELECT *, lag(merged, 1, false) OVER () AS absorbed FROM contracted) WHERE NOT absorbed))
+    FROM (SELECT *, lag(merged, 1, false) OVER (ORDER BY place) AS absorbed FROM contracted) WHERE NOT absorbed))
 SELECT piece, token FROM state JOIN (SELECT piece, max(round) AS round FROM state GROUP BY piece) USING (piece, round)
 ORDER BY piece, pos
 """
@@ -73,6 +76,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+@cache
+def unknown_characters() -> str:
+    """Letters and numbers that ``regex`` knows but ``tiktoken`` doesn't, since it follows an older Unicode version."""
+    import regex
+    import tiktoken
+
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
+    # An encoding leaves out what its pattern doesn't match.
+    matched = tiktoken.Encoding("classes", pat_str=r"[\p{L}\p{N}]", special_tokens={},
+                                mergeable_ranks={bytes([b]): b for b in range(256)})
+    return "".join(sorted(set(known) - set(bytes(matched.encode_ordinary("".join(known))).decode())))
+
+
 class Codec:
     """Encodes and decodes texts within one worker process."""
 
@@ -80,7 +96,10 @@ class Codec:
         import duckdb
         import regex
 
-        self.cut = regex.compile(pattern).findall
+        self.find = regex.compile(pattern).findall
+        # The library takes characters that it doesn't know for symbols; so does the pattern once they are replaced by one.
+        self.as_symbols = dict.fromkeys(map(ord, unknown_characters()), "\uFFFD")
+        self.has_unknown = re.compile(f"[{unknown_characters()}]").search if self.as_symbols else lambda text: None
         self.ranks = ranks
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [(a, b, rank) for token, rank in ranks.items() for at in range(1, len(token))
@@ -101,6 +120,13 @@ class Codec:
         self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
+    def cut(self, text: str) -> list[str]:
+        """The pieces of a text that are encoded separately."""
+        if text.isascii() or not self.has_unknown(text):
+            return self.find(text)
+        ends = list(accumulate(map(len, self.find(text.translate(self.as_symbols)))))
+        return [text[a:b] for a, b in zip([0, *ends], ends)]
+
     def _learn(self) -> None:
         """Encode the pieces seen since the last call."""
         new = [p.encode() for p in islice(self.numbers, len(self.ends) - 1, None)]

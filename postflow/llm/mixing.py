@@ -98,8 +98,10 @@ def with_copies(df: DataFrame, weights: Sequence[float], share: float, most: flo
             .select("row.*", "source_size", "target", crossed.cast("int").alias("copies")))
 
 
-def mixed(df: DataFrame, weights: Sequence[float], share: float, most: float, **columns) -> DataFrame:
-    """The mix itself: each row of ``df`` as often as :func:`with_copies` takes it."""
-    taken = with_copies(df, weights, share, most, **columns).where("copies > 0")
-    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        *[f"`{c}`" for c in df.columns if c not in ("source_size", "target", "copies")])
+def mixed(df: DataFrame, weights: Sequence[float], share: float, most: float, source: str = "source",
+          size: str = "size", key: str = "doc_id", seed: int = 0) -> DataFrame:
+    """The mix itself: each row of ``df``, with all its columns, as often as :func:`with_copies` takes it."""
+    rows = df.select(F.struct("*").alias("given"), F.col(f"`{source}`").alias("source"),
+                     F.col(f"`{size}`").alias("size"), F.col(f"`{key}`").alias("key"))
+    taken = with_copies(rows, weights, share, most, key="key", seed=seed).where("copies > 0")
+    return taken.select("given", F.explode(F.sequence(F.lit(1), "copies"))).select("given.*")

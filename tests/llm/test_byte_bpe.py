@@ -21,6 +21,15 @@ def library():
     return tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=byte_bpe.read_ranks(RANKS), special_tokens={})
 
 
+def test_every_character_is_cut_as_by_the_library(library):
+    characters = [*map(chr, range(1, 0xD800)), *map(chr, range(0xE000, 0x20000)), *map(chr, range(0x2A000, 0x110000, 97))]
+    # Between letters and before a number, so that a wrong class joins or parts a word.
+    texts = ["".join(f"an{c}on {c}9\n" for c in characters[at:at + 2000]) for at in range(0, len(characters), 2000)]
+    codec = byte_bpe.Codec(byte_bpe.read_ranks(RANKS))
+    for ids, text in zip(codec.encode(texts), texts, strict=True):
+        assert ids.tolist() == library.encode_ordinary(text)
+
+
 def test_random_texts_equal_the_library(library):
     draw = random.Random(3)
     alphabet = "eeetaoin shrdlu'  .,\n0123ABCéüß中あ\U0001f600"

@@ -44,9 +44,9 @@ def test_words_taken_come_near_the_targets(spark):
     assert sorted((r.doc_id or -1, r.copies) for r in rows) == sorted((r.doc_id or -1, r.copies) for r in again)
 
 
-def test_mix_repeats_rows(spark):
-    docs = documents(spark).drop("target")
+def test_mix_repeats_rows_with_all_their_columns(spark):
+    docs = documents(spark)
     out = mixed(docs, (3, 1, 2), 1.5, 2.0)
-    assert out.columns == docs.columns
+    assert out.columns == docs.columns and out.where("target = 'own'").count() == out.count()
     assert out.count() == with_copies(docs, (3, 1, 2), 1.5, 2.0).selectExpr("sum(copies)").first()[0]
     assert mixed(docs.limit(0), (3, 1, 2), 1.5, 2.0).count() == 0
