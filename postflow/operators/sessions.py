@@ -21,14 +21,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket: str = "hour") -> DataFrame:
-    """One row per session: ``key, session_start, session_end, n_posts``.
+def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket: str = "hour",
+             sums: tuple[str, ...] = ()) -> DataFrame:
+    """One row per session: ``key, session_start, session_end, n_posts`` and the sums of the columns ``sums``.
 
     A new session starts at a key's first row and wherever the gap to the
     previous row exceeds ``gap_seconds`` (an equal gap continues it).
     """
     gap_us = gap_seconds * 1_000_000
-    p = df.select(F.col(key).alias("_k"), F.col(ts).alias("_t")).withColumn("_b", F.date_trunc(bucket, "_t"))
+    p = df.select(F.col(key).alias("_k"), F.col(ts).alias("_t"), *sums).withColumn("_b", F.date_trunc(bucket, "_t"))
     w_in = Window.partitionBy("_k", "_b").orderBy("_t")
     p = p.withColumn("_prev_in", F.lag("_t").over(w_in))
 
@@ -51,5 +52,5 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket: str = "
     p = p.withColumn("_sid", F.coalesce("_last_in", "_carry"))
     return (p.groupBy("_k", "_sid")
             .agg(F.min("_t").alias("session_start"), F.max("_t").alias("session_end"),
-                 F.count(F.lit(1)).alias("n_posts"))
-            .select(F.col("_k").alias(key), "session_start", "session_end", "n_posts"))
+                 F.count(F.lit(1)).alias("n_posts"), *[F.sum(c).alias(c) for c in sums])
+            .select(F.col("_k").alias(key), "session_start", "session_end", "n_posts", *sums))

@@ -110,8 +110,8 @@ def landing_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.withColumn("delay_seconds", times.whole_seconds_between(F.col("landed_at"), F.col("last_receipt")))
 
 
-def apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every post named by a deletion notice from the current archive.
+def undeleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current archive, in full, after removing every post named by a deletion notice.
 
     The archive is a keyed table; the ids applied are recorded beside it.
     Running the deletion again changes nothing.
@@ -121,8 +121,12 @@ def apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     archive.upsert(current(spark, data_dir))
     notices = deleted_ids(feed_lines(spark, data_dir)).distinct()
     notices.write.mode("append").parquet(base + "/applied_deletions")
-    out = archive.delete(notices)
-    return out.select("id", "received_at", "text")
+    return archive.delete(notices)
+
+
+def apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that deletion notices leave in the archive."""
+    return undeleted_posts(spark, data_dir).select("id", "received_at", "text")
 
 
 def union_post_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +138,16 @@ def union_post_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.unionByName(lst).unionByName(t)
 
 
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each post id occurs in archive, listener files and topic, and with how many different texts."""
+    rows = union_post_sources(spark, data_dir).where("id IS NOT NULL")
+    # Copies of a text are counted before anything is shuffled by id alone.
+    texts = rows.groupBy("id", "text").agg(
+        *[F.count_if(F.col("source") == s).alias(f"n_{s}") for s in ("archive", "listener", "topic")])
+    return texts.groupBy("id").agg(
+        *[F.sum(f"n_{s}").alias(f"n_{s}") for s in ("archive", "listener", "topic")], F.count("text").alias("n_texts"))
+
+
 def archive_minus_listener(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive rows whose post id never appears in a listener post line."""
     ids = post_lines(feed_lines(spark, data_dir), keep=[]).select("id")

@@ -60,6 +60,12 @@ SELECT 'archive' AS source, id, text FROM posts
 UNION ALL SELECT 'listener', id, text FROM fp
 UNION ALL SELECT 'topic', id, text FROM pm"""
 
+SOURCE_RECONCILIATION_SQL = f"""
+WITH u AS ({UNION_POST_SOURCES_SQL})
+SELECT id, count(*) FILTER (WHERE source = 'archive') AS n_archive, count(*) FILTER (WHERE source = 'listener') AS n_listener,
+       count(*) FILTER (WHERE source = 'topic') AS n_topic, count(DISTINCT text) AS n_texts
+FROM u WHERE id IS NOT NULL GROUP BY id"""
+
 ARCHIVE_MINUS_LISTENER_SQL = f"""
 WITH {q.feed_posts()}
 SELECT id, {q.utc('received_at')} AS received_at FROM posts p

@@ -8,16 +8,13 @@ from __future__ import annotations
 
 import importlib
 
-MODULES = ["archive_sql", "reports_sql", "listener_sql", "tracking_sql", "topic_sql", "models_sql"]
+MODULES = ["archive_sql", "reports_sql", "listener_sql", "tracking_sql", "topic_sql", "people_sql"]
 
 
 def oracle_queries() -> dict[str, str]:
     out: dict[str, str] = {}
     for name in MODULES:
-        try:
-            mod = importlib.import_module(f"postflow.plans.{name}")
-        except ModuleNotFoundError:
-            continue
+        mod = importlib.import_module(f"postflow.plans.{name}")
         for attr, value in vars(mod).items():
             if attr.endswith("_SQL") and isinstance(value, str):
                 out[attr[: -len("_SQL")].lower()] = value

@@ -118,6 +118,14 @@ def user_activity_sessions(spark: SparkSession, data_dir: str, gap_minutes: int
     return sessions(cur, "user_id", "t", gap_minutes * 60)
 
 
+def user_reach_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """The sessions of :func:`user_activity_sessions` with the followers that their posts reached, added up."""
+    cur = current(spark, data_dir).select(
+        F.col("user.id").alias("user_id"), times.parse_platform_time("created_at").alias("t"),
+        F.col("user.followers_count").alias("reach"))
+    return sessions(cur.where("t IS NOT NULL"), "user_id", "t", gap_minutes * 60, sums=("reach",))
+
+
 def followers_reach_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct authors per hashtag and the sum of their latest follower counts."""
     followers = latest_per_key(

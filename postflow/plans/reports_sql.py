@@ -66,6 +66,15 @@ WITH {q.CURRENT},
                OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS n_posts FROM s GROUP BY user_id, sid"""
 
+USER_REACH_SESSIONS_SQL = f"""
+WITH {q.CURRENT},
+  p AS (SELECT "user".id AS user_id, {q.platform_time('created_at')} AS t, "user".followers_count AS f FROM current),
+  g AS (SELECT *, lag(t) OVER (PARTITION BY user_id ORDER BY t) AS prev FROM p WHERE t IS NOT NULL),
+  s AS (SELECT *, sum(CASE WHEN prev IS NULL OR t - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+               OVER (PARTITION BY user_id ORDER BY t) AS sid FROM g)
+SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS n_posts, CAST(sum(f) AS BIGINT) AS reach
+FROM s GROUP BY user_id, sid"""
+
 FOLLOWERS_REACH_BY_TAG_SQL = f"""
 WITH {q.CURRENT},
   f AS (SELECT "user".id AS user_id, arg_max_null("user".followers_count, (received_at, "user".followers_count)) AS followers

@@ -29,6 +29,17 @@ WITH {q.post_messages()},
         FROM pm)
 SELECT * FROM d WHERE delay_seconds > 3600"""
 
+TOPIC_LAG_REPORT_SQL = f"""
+WITH {q.topic_text()},
+  t AS (SELECT topic, partition, {q.utc('"timestamp"')} AS sent,
+          CASE WHEN json_type(txt, '$.tweet.created_at') = 'VARCHAR'
+               THEN timezone('UTC', try_cast(json_extract_string(txt, '$.tweet.created_at') AS TIMESTAMPTZ)) END AS created
+        FROM tm),
+  l AS (SELECT *, (epoch_us(sent) - epoch_us(created)) / 1000000 AS lag FROM t)
+SELECT topic, partition, date_trunc('minute', sent) AS minute, count(*) AS n_messages, count(lag) AS n_timed,
+       avg(lag) AS avg_lag_seconds, max(lag) AS max_lag_seconds
+FROM l GROUP BY ALL"""
+
 NORMALIZE_ENVELOPE_TIMES_SQL = f"""
 WITH {q.topic_text()},
   s AS (SELECT partition, "offset",

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the tracking-rule jobs in :mod:`postflow.plans.tracking`."""
 
-from postflow.functions.text import WS
+from postflow.functions.text import NOT_WS, WS
 from postflow.plans import sql_fragments as q
 
 # Rule terms and the post tokens each term accepts.
@@ -47,3 +47,28 @@ WITH {q.CURRENT}, {_RULE_TERMS.replace('FROM track_rules', 'FROM track_rules WHE
   grid AS (SELECT r.rule_id, l.lang FROM (SELECT DISTINCT rule_id FROM rt0) r CROSS JOIN langs l),
   c AS (SELECT m.rule_id, cur.lang, count(*) AS n FROM m JOIN current cur USING (id) GROUP BY 1, 2)
 SELECT grid.rule_id, grid.lang, coalesce(c.n, 0) AS n_posts FROM grid LEFT JOIN c USING (rule_id, lang)"""
+
+
+RULE_FIRST_MATCH_LATENCY_SQL = f"""
+WITH {q.CURRENT}, {_RULE_TERMS}, {_TOKENS}, {_CONDITIONS},
+  t AS (SELECT mc.rule_id, c.lang, mc.id, {q.platform_time('mc.created_at')} AS moment, {q.utc('r.created_at')} AS added
+        FROM mc JOIN current c USING (id) JOIN track_rules r USING (rule_id))
+SELECT rule_id, lang, id AS first_id, moment AS first_at,
+       CAST(trunc((epoch_us(moment) - epoch_us(added)) / 1000000) AS BIGINT) AS delay_seconds
+FROM t WHERE moment >= added QUALIFY row_number() OVER (PARTITION BY rule_id, lang ORDER BY moment, id) = 1"""
+
+_NO_LINKS = f"regexp_replace(text, {q.lit(f'http{NOT_WS}+')}, '', 'g')"
+
+SUGGEST_RULE_TERMS_SQL = f"""
+WITH {q.CURRENT}, {_RULE_TERMS.replace('FROM track_rules', 'FROM track_rules WHERE active')}, {_TOKENS}, {_CONDITIONS},
+  -- With every post as a match of every rule, the conditions that remain make it eligible.
+  {_CONDITIONS.replace('mc AS', 'eligible AS').replace('FROM m', 'FROM (SELECT id, rule_id FROM current, rt0 WHERE text IS NOT NULL) m')},
+  w AS (SELECT DISTINCT id, unnest({q.track_tokens(_NO_LINKS)}) AS term FROM current),
+  e AS (SELECT e.rule_id, e.id, mc.id IS NOT NULL AS hit FROM eligible e LEFT JOIN mc USING (rule_id, id)),
+  n AS (SELECT rule_id, count(*) AS n, count(*) FILTER (WHERE hit) AS m FROM e GROUP BY rule_id),
+  c AS (SELECT e.rule_id, w.term, count(*) FILTER (WHERE hit) AS n_matched, count(*) FILTER (WHERE NOT hit) AS n_new
+        FROM e JOIN w USING (id) GROUP BY ALL)
+SELECT c.rule_id, c.term, n_matched, n_new, (n_matched / n.m) / ((n_matched + n_new) / n.n) AS lift
+FROM c JOIN n USING (rule_id)
+WHERE n_matched > 0 AND term NOT IN (SELECT lower(word) FROM stop_words)
+  AND NOT EXISTS (SELECT 1 FROM rk WHERE rk.rule_id = c.rule_id AND rk.key = c.term)"""
