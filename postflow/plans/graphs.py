@@ -9,7 +9,6 @@ from postflow.functions import text as tx
 from postflow.operators.graphs import connected_components, pagerank
 from postflow.operators.similarity import similar_pairs
 from postflow.plans.common import current
-from postflow.plans.reports import tag_pairs
 
 
 def mention_edges(cur: DataFrame) -> DataFrame:
@@ -34,8 +33,8 @@ def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the tags-used-together graph."""
     tags = current(spark, data_dir).select(tx.hashtags("text").alias("tags")).where(F.size("tags") > 0)
     nodes = tags.select(F.explode("tags").alias("node")).distinct()
-    edges = (tags.where(F.size("tags") >= 2).select(F.explode(tag_pairs(F.col("tags"))).alias("p"))
-             .select(F.col("p.tag_a").alias("a"), F.col("p.tag_b").alias("b")).distinct())
+    # A post's tags are connected once each is linked to the first of them.
+    edges = tags.select(F.get("tags", 0).alias("a"), F.explode("tags").alias("b")).where("a != b").distinct()
     comp = connected_components(nodes, edges).checkpoint()
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("node").alias("tag"), "component", "size")
