@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from postflow.functions.geo import first_vertex, haversine_km
 from postflow.functions.text import NOT_WS, WS, track_tokens
 from postflow.functions import times
+from postflow.session import shared_dir
 
 # Largest rule set broadcast to every task.
 BROADCAST_RULES_LIMIT = 100_000
@@ -108,6 +109,7 @@ def accompanying_terms(docs: DataFrame, rules: DataFrame, stop_words: DataFrame)
     Eligible docs are counted once per language, not once per rule; only docs with a place meet the circles.
     Every doc also carries the empty term, whose counts are the totals.
     """
+    shared_dir(docs.sparkSession)
     words = F.array_distinct(track_tokens(F.regexp_replace("text", f"http{NOT_WS}+", "")))
     held = docs.select("id", "lang", first_vertex(F.col("place")).alias("_v"),
                        F.concat(words, F.array(F.lit(""))).alias("terms"))
@@ -122,7 +124,8 @@ def accompanying_terms(docs: DataFrame, rules: DataFrame, stop_words: DataFrame)
     matched = (condition_matches(docs, ["id"], rules).join(held.select("id", "terms"), "id")
                .select("rule_id", F.explode("terms").alias("term"))
                .groupBy("rule_id", "term").agg(F.count(F.lit(1)).alias("n_matched"))
-               .join(conditions.select("rule_id", "_rlang", F.col("geo_lat").isNotNull().alias("_circle")), "rule_id"))
+               .join(conditions.select("rule_id", "_rlang", F.col("geo_lat").isNotNull().alias("_circle")), "rule_id")
+               .checkpoint())
     counts = [
         matched.where("NOT _circle AND _rlang IS NULL").join(anywhere, "term"),
         matched.where("NOT _circle").join(per_lang.withColumnRenamed("lang", "_rlang"), ["_rlang", "term"]),
@@ -130,7 +133,7 @@ def accompanying_terms(docs: DataFrame, rules: DataFrame, stop_words: DataFrame)
             inside.select("rule_id", F.explode("terms").alias("term")).groupBy("rule_id", "term").agg(
                 F.count(F.lit(1)).alias("n")), ["rule_id", "term"]),
     ]
-    both = reduce(DataFrame.unionByName, [c.select("rule_id", "term", "n_matched", "n") for c in counts])
+    both = reduce(DataFrame.unionByName, [c.select("rule_id", "term", "n_matched", "n") for c in counts]).checkpoint()
     totals = both.where("term = ''").select("rule_id", F.col("n_matched").alias("_m"), F.col("n").alias("_n"))
     known = rule_terms(rules).select("rule_id", F.col("key").alias("term"))
     stop = stop_words.select(F.lower("word").alias("term")).distinct()
