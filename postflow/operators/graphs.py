@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from postflow.session import shared_dir
 
 
+#: Sources whose edges are spread over several partitions at most; their table is broadcast.
+MOST_HUBS = 10_000
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 400,
-             rounds_per_job: int = 10) -> DataFrame:
+             rounds_per_job: int = 10, edges_per_part: int = 100_000) -> DataFrame:
     """PageRank of ``edges(src, dst)`` (distinct, no self-edges).
 
     Mass of nodes without out-edges is spread evenly over all nodes, so ranks
@@ -28,6 +32,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
     each round is one join and one aggregation over the previous values, and
     nodes without in-edges implicitly keep ``(1-d)/N``. Several rounds run per
     job; the values are then checkpointed and the L1 change tested.
+
+    A source with more than ``edges_per_part`` edges, and more than one in ``MOST_HUBS`` of
+    all edges, is a hub: its edges are dealt to parts of that size, and each part gets a copy of its value.
     Returns ``node, rank``.
     """
     spark = edges.sparkSession
@@ -38,16 +45,28 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     base = (1 - damping) / n
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
+    per_part = max(edges_per_part, out_deg.agg(F.sum("deg")).first()[0] // MOST_HUBS)
+    # No more than MOST_HUBS sources can have more edges than this, whatever the graph.
+    hubs = out_deg.where(F.col("deg") > per_part).select("src", F.ceil(F.col("deg") / per_part).cast("int").alias("parts"))
+    has_hubs = not hubs.isEmpty()
     # Edges are hash-partitioned by source once and checkpointed with that
     # partitioning, so each round shuffles only the node values and the
     # partially aggregated contributions, never the edge list itself.
-    e = (edges.join(out_deg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w"))
-         .repartition("src").checkpoint())
+    e = edges.join(out_deg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w"))
+    by = ["src"]
+    if has_hubs:
+        by = ["src", "part"]
+        e = e.join(F.broadcast(hubs), "src", "left").select(
+            "src", "dst", "w", F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int").alias("part"))
+    e = e.repartition(*by).checkpoint()
 
     def step(x: DataFrame) -> DataFrame:
         xs = x.select(F.col("node").alias("src"), "x")
-        contrib = e.join(xs, "src", "left")
+        if has_hubs:
+            xs = xs.join(F.broadcast(hubs), "src", "left").select(
+                "src", "x", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part"))
+        contrib = e.join(xs, by, "left")
         return contrib.groupBy(F.col("dst").alias("node")).agg(
             (F.lit(base) + F.sum(F.col("w") * F.coalesce("x", F.lit(base)))).alias("x"))
 

@@ -8,7 +8,8 @@ pair of similarity 0.8 is missed with probability (1 - 0.8^5)^20, about 4e-4.
 Identical sets are folded into one representative (grouped by the set
 itself, so no hash collision can merge two texts) before the band join, so a
 text copied many times adds one bucket member, not many; its copies are
-paired afterwards (all of them are true pairs).
+paired afterwards (all of them are true pairs). Large buckets and groups of copies
+are cut into chunks, and every two chunks are paired in a task of their own.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows of a group that one task pairs with each other at most.
+CHUNK = 10_000
+
 
 def minhash(items, n_hashes: int):
     """``n_hashes`` min-hashes of a string array (hash of item and hash index)."""
@@ -27,6 +31,25 @@ def jaccard(a, b):
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
+def pairs_within(rows: DataFrame, group: list[str], key: str, chunk: int = CHUNK) -> DataFrame:
+    """Every pair ``a < b`` of different ``key`` values that share a group; one row for each group they share.
+
+    ``rows`` holds each key once in a group. Members of a group of more than ``chunk`` rows are
+    dealt to chunks by a hash of their key, and each two chunks meet under their own join
+    key, so no task pairs more than about ``chunk`` rows with as many others. Null groups have no pairs.
+    """
+    sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    parts = F.ceil(F.col("_n") / chunk).cast("int")
+    dealt = (rows.join(sizes, group).withColumn("_parts", parts)
+             .withColumn("_own", F.pmod(F.xxhash64(key), F.col("_parts")).cast("int")))
+    low = dealt.select(*group, F.col(key).alias("_a"), F.col("_own").alias("_low"),
+                       F.explode(F.sequence("_own", F.col("_parts") - 1)).alias("_high"))
+    high = dealt.select(*group, F.col(key).alias("_b"), F.col("_own").alias("_high"),
+                        F.explode(F.sequence(F.lit(0), "_own")).alias("_low"))
+    met = low.join(high, [*group, "_low", "_high"]).where("_low < _high OR _a < _b")
+    return met.select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b"))
+
+
 def similar_pairs(docs: DataFrame, key: str, items: str, threshold: float, bands: int = 20,
                   rows: int = 5) -> DataFrame:
     """Pairs ``key_a < key_b`` whose item sets have Jaccard >= ``threshold``.
@@ -42,11 +65,8 @@ def similar_pairs(docs: DataFrame, key: str, items: str, threshold: float, bands
     sig = reps.select("_rep", "s", minhash(F.col("s"), bands * rows).alias("_mh"))
     band = sig.select("_rep", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda j: F.xxhash64(F.slice("_mh", j * rows + 1, rows)))).alias("_band", "_bucket"))
-    a, b = band.alias("a"), band.alias("b")
-    cand = (a.join(b, (F.col("a._band") == F.col("b._band")) & (F.col("a._bucket") == F.col("b._bucket"))
-                   & (F.col("a._rep") < F.col("b._rep")))
-            .select(F.col("a._rep").alias("ra"), F.col("b._rep").alias("rb")).distinct())
+        lambda j: F.xxhash64(F.slice("_mh", j * rows + 1, rows)))).alias("_band", "_bucket")).checkpoint()
+    cand = pairs_within(band, ["_band", "_bucket"], "_rep").distinct().toDF("ra", "rb")
     sets = reps.select("_rep", "s")
     scored = (cand.join(sets.select(F.col("_rep").alias("ra"), F.col("s").alias("sa")), "ra")
               .join(sets.select(F.col("_rep").alias("rb"), F.col("s").alias("sb")), "rb")
@@ -57,8 +77,6 @@ def similar_pairs(docs: DataFrame, key: str, items: str, threshold: float, bands
     mb = members.select(F.col(key).alias("kb"), F.col("_rep").alias("rb"))
     across = (scored.join(ma, "ra").join(mb, "rb")
               .select(F.least("ka", "kb").alias(f"{key}_a"), F.greatest("ka", "kb").alias(f"{key}_b"), "similarity"))
-    same_a, same_b = members.alias("x"), members.alias("y")
-    within = (same_a.join(same_b, (F.col("x._rep") == F.col("y._rep")) & (F.col(f"x.{key}") < F.col(f"y.{key}")))
-              .select(F.col(f"x.{key}").alias(f"{key}_a"), F.col(f"y.{key}").alias(f"{key}_b"),
-                      F.lit(1.0).alias("similarity")))
+    within = pairs_within(members, ["_rep"], key).select(
+        F.col("a").alias(f"{key}_a"), F.col("b").alias(f"{key}_b"), F.lit(1.0).alias("similarity"))
     return across.unionByName(within)

@@ -2,8 +2,9 @@
 
 import numpy as np
 
+from postflow.operators import graphs
 from postflow.operators.graphs import connected_components, pagerank
-from postflow.operators.similarity import similar_pairs
+from postflow.operators.similarity import pairs_within, similar_pairs
 
 
 def test_pagerank_matches_power_iteration(spark):
@@ -25,6 +26,23 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-12
 
 
+def test_pagerank_is_the_same_with_the_edges_of_a_hub_in_parts(spark, monkeypatch):
+    edges = [("hub", f"n{i}") for i in range(40)] + [(f"n{i}", f"n{i // 2}") for i in range(1, 40)] + [("n3", "hub")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    whole = {r.node: r.rank for r in pagerank(df).collect()}
+    monkeypatch.setattr(graphs, "MOST_HUBS", 100)
+    parts = {r.node: r.rank for r in pagerank(df, edges_per_part=6).collect()}
+    assert parts.keys() == whole.keys()
+    assert max(abs(parts[n] - whole[n]) for n in whole) < 1e-12
+
+
+def test_pairs_of_a_large_group_meet_in_several_parts(spark):
+    rows = [("big", i) for i in range(60)] + [("small", 1), ("small", 99), ("single", 5), (None, 1), (None, 2)]
+    df = spark.createDataFrame(rows, "g string, id bigint")
+    got = sorted((r.a, r.b) for r in pairs_within(df, ["g"], "id", chunk=7).collect())
+    assert got == sorted([(a, b) for b in range(60) for a in range(b)] + [(1, 99)])
+
+
 def test_connected_components(spark):
     edges = [("b", "c"), ("c", "d"), ("x", "y"), ("e", "d"), ("a", "e")]
     nodes = spark.createDataFrame([(n,) for n in "abcdexyz"], "node string")
