@@ -13,6 +13,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Spark's setting that removes the shuffle files of a query when it ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: Numbers that a broadcast table holds at most (some 60 MB in memory); larger ones are joined by a shuffle.
+BROADCAST_NUMBERS = 4_000_000
+
 
 def word_count(text: str | Column) -> Column:
     """Number of words in a text; 0 for null."""
@@ -38,6 +41,11 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def few(df: DataFrame, numbers: int = 2) -> DataFrame:
+    """``df``, a stored table of so many ``numbers`` a row, marked for broadcast if it is small enough."""
+    return F.broadcast(df) if df.count() * numbers <= BROADCAST_NUMBERS else df
+
+
 def replacing(df: DataFrame, *new: str) -> list[str]:
     """The columns of ``df`` that stay when columns named ``new`` are added."""
     taken = {n.lower() for n in new}

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.llm.common import stored
+from postflow.llm.common import few, stored
 from postflow.llm.components import connected
 
 SHINGLE_CHARS = 8
@@ -29,8 +29,6 @@ BANDS, ROWS = 10, 3
 SIMILARITY = 0.8
 #: Shorter lines recur in honest texts and prove no copying.
 MIN_WORDS = 5
-#: Line hashes that are broadcast at most (some 60 MB); more are joined by a shuffle.
-BROADCAST_HASHES = 2_000_000
 
 #: From U+0E00 on lie the scripts without spaces; each character there counts as a word.
 _WORD = r"(?>[\x21-\u0DFF]++|\S)"
@@ -68,18 +66,13 @@ def _lines(texts: DataFrame, min_words: int) -> DataFrame:
     return lines.withColumn("line", F.lower("line")).withColumn("hash", F.xxhash64("line"))
 
 
-def _few(df: DataFrame) -> DataFrame:
-    """``df``, a stored table of one or two hashes a row, marked for broadcast if it is small enough."""
-    return F.broadcast(df) if df.count() <= BROADCAST_HASHES else df
-
-
 def _sets(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     """``hash, set, size``: the distinct shingles at every character of the lines ``wanted`` by hash.
 
     Shingles are held as 32-bit hashes. Two of the some hundred shingles of a pair of lines share one
     by chance once in tens of thousands of pairs, and then count as one shingle.
     """
-    lines = lines.select("hash", "line").join(_few(stored(wanted)), "hash", "left_semi").dropDuplicates(["hash"])
+    lines = lines.select("hash", "line").join(few(stored(wanted)), "hash", "left_semi").dropDuplicates(["hash"])
     hashes = F.transform(_shingles(F.col("line"), _AT_CHARACTERS), lambda s: F.hash(s))
     return stored(lines.select("hash", F.array_distinct(hashes).alias("set")).withColumn("size", F.size("set")))
 
@@ -94,7 +87,7 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     sizes = sets.select("hash", "size")
     alike = (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
              .where(_enough(F.least("size_a", "size_b"), F.col("size_a"), F.col("size_b"))))
-    both = (_few(stored(alike)).join(sets.select(F.col("hash").alias("a"), F.col("set").alias("set_a")), "a")
+    both = (few(stored(alike)).join(sets.select(F.col("hash").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("hash").alias("b"), F.col("set").alias("set_b")), "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(_enough(shared, F.col("size_a"), F.col("size_b"))).select("a", "b")
@@ -108,7 +101,7 @@ def _rarest(sets: DataFrame) -> DataFrame:
     """
     each = sets.select("hash", "root", "size", F.explode("set").alias("shingle"))
     common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    ranked = each.join(_few(stored(common)), "shingle").groupBy("hash", "root", "size").agg(
+    ranked = each.join(few(stored(common)), "shingle").groupBy("hash", "root", "size").agg(
         F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
     own = F.col("size") - F.size("ranked")
     length = F.col("size") - F.floor(SIMILARITY * F.col("size")).cast("int") + 1
@@ -136,7 +129,7 @@ def _roots(lines: DataFrame, signatures: DataFrame) -> DataFrame:
     """``node, root`` of the lines that are similar to a smaller one, directly or through others."""
     bands = signatures.select("hash", F.explode("keys").alias("band")).where("band IS NOT NULL")
     groups = bands.groupBy("band").agg(F.min("hash").alias("least"), F.max("hash").alias("last")).where("least != last")
-    met = stored(bands.join(_few(stored(groups.select("band", "least"))), "band").where("hash != least").distinct())
+    met = stored(bands.join(few(stored(groups.select("band", "least"))), "band").where("hash != least").distinct())
     tried = met.select(F.col("least").alias("a"), F.col("hash").alias("b")).distinct()
     sets = _sets(lines, met.select(F.explode(F.array("least", "hash")).alias("hash")).distinct())
     links = stored(_similar(tried, sets))
@@ -147,7 +140,7 @@ def _roots(lines: DataFrame, signatures: DataFrame) -> DataFrame:
         "band", "hash", F.coalesce("root", "hash").alias("root"))
     mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     apart = members.join(mixed, "band", "left_semi").select("hash", "root").distinct()
-    more = _similar(stored(_across(sets.join(_few(stored(apart)), "hash"))), sets)
+    more = _similar(stored(_across(sets.join(few(stored(apart)), "hash"))), sets)
     return connected(links.unionByName(more))
 
 

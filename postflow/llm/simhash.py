@@ -7,6 +7,10 @@ lost. For every fingerprint the Hamming distances to fixed reference fingerprint
 (pivots) are computed beforehand. By the triangle inequality a pair whose
 distances to any pivot differ by more than ``max_bits`` can't be a link and is
 discarded; the rest is verified bit by bit.
+
+Rows that share blocks are first compared with the one among them that most documents have,
+so a large family of near copies costs one comparison a row. Only where rows of different
+components are left in a group are these compared with each other.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.common import replacing, stored
+from postflow.llm.common import few, replacing, stored
 from postflow.llm.components import connected
 from postflow.session import ship_library
 
@@ -106,26 +110,46 @@ def _block_masks(max_bits: int) -> list[int]:
     return [int(np.uint64(sum(c)).view(np.int64)) for c in combinations(blocks, SHARED_BLOCKS)]
 
 
-def links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """All pairs ``a < b`` of distinct fingerprints (column ``bits``) within ``max_bits`` bits."""
-    table = fingerprints.select("bits").distinct().select("bits", *_pivot_table(F.col("bits")))
-    keys = F.array(*[F.struct(F.lit(i).alias("block"), F.col("bits").bitwiseAND(F.lit(m)).alias("value"))
+def _close(a: str, b: str, max_bits: int) -> Column:
+    """Rows ``a`` and ``b`` pass the pivot table and differ in at most ``max_bits`` bits."""
+    return _within(a, b, max_bits) & (_distance(F.col(f"{a}.bits"), F.col(f"{b}.bits")) <= max_bits)
+
+
+def linked(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``node, root`` of all fingerprints that links join to a smaller one, directly or through others.
+
+    ``fingerprints`` holds ``bits``, each once, and ``n``, the number of documents that have it.
+    """
+    table = fingerprints.select(F.struct((-F.col("n")).alias("order"), "bits", *_pivot_table(F.col("bits"))).alias("one"))
+    keys = F.array(*[F.struct(F.lit(i).alias("block"), F.col("one.bits").bitwiseAND(F.lit(m)).alias("value"))
                      for i, m in enumerate(_block_masks(max_bits))])
-    keyed = table.select("*", F.explode(keys).alias("key")).select("*", "key.*").drop("key")
-    a, b = keyed.alias("a"), keyed.alias("b")
-    met = ((F.col("a.block") == F.col("b.block")) & (F.col("a.value") == F.col("b.value"))
-           & (F.col("a.bits") < F.col("b.bits")))
-    close = _distance(F.col("a.bits"), F.col("b.bits")) <= max_bits
-    return (a.join(b, met & _within("a", "b", max_bits) & close)
-            .select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b")).distinct())
+    keyed = table.select("one", F.explode(keys).alias("key"))
+    groups = keyed.groupBy("key").agg(F.min("one").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    met = stored(keyed.join(few(stored(groups), 6), "key"))
+    near = met.where((F.col("one.bits") != F.col("centre.bits")) & _close("one", "centre", max_bits))
+    links = stored(near.select(F.col("one.bits").alias("a"), F.col("centre.bits").alias("b")).distinct())
+
+    roots = connected(links)
+    members = met.select("key", "one", F.col("one.bits").alias("node"), F.col("centre.bits").alias("centre")).join(
+        roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = members.groupBy("key").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"),
+        F.max(F.when(F.col("node") == F.col("centre"), F.col("root"))).alias("top")).where("low != high")
+    rest = stored(members.join(few(stored(mixed.select("key", "top")), 3), "key").select("key", "one", "root", "top"))
+    # Rows of the centre's component, mostly the largest, have no need to look for each other.
+    x = rest.where("root != top").select("key", "top", F.col("one").alias("x"), F.col("root").alias("x_root"))
+    y = rest.select("key", F.col("one").alias("y"), F.col("root").alias("y_root"))
+    apart = (F.col("x_root") != F.col("y_root")) & ((F.col("y_root") == F.col("top")) | (F.col("x.bits") < F.col("y.bits")))
+    more = x.join(y, "key").where(apart & _close("x", "y", max_bits))
+    return connected(links.unionByName(more.select(F.col("x.bits").alias("a"), F.col("y.bits").alias("b")).distinct()))
 
 
 def _grouped(df: DataFrame, key: str, text: str, words: int, max_bits: int) -> DataFrame:
     """``key, row_key, bits, root, component_id`` of every row; ``root`` is a fingerprint and never null."""
     keyed = df.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), _row_key(key, text))
     rows = stored(with_fingerprint(keyed, "text", words).select("key", "row_key", "bits"))
-    first = rows.groupBy("bits").agg(F.min("key").alias("first"))
-    roots = connected(links(first, max_bits))
+    first = rows.groupBy("bits").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n"))
+    roots = linked(first, max_bits)
     known = first.join(roots, first["bits"] == roots["node"], "left").select(
         "bits", "first", F.coalesce("root", "bits").alias("root"))
     named = known.groupBy("root").agg(F.min("first").alias("component_id"))

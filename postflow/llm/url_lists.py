@@ -52,9 +52,12 @@ def judge(captures: DataFrame, changes: DataFrame, allow: str = "allow") -> Data
     rows = captures.select("page_id", "url", "fetched_at", host("url").alias("captured_host"))
     # One verdict serves all captures of a host at one instant, so copies don't multiply the join.
     wanted = rows.select("captured_host", "fetched_at").dropna().distinct()
-    names = wanted.select("*", F.explode(covering_hosts(F.col("captured_host"))).alias("host"))
-    entries = validity(changes)
-    active = names.join(entries, "host").where("valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)")
+    # Hosts meet the list once each, whatever the number of their captures.
+    names = wanted.select("captured_host").distinct().select(
+        "captured_host", F.explode(covering_hosts(F.col("captured_host"))).alias("host"))
+    listed = names.join(validity(changes), "host")
+    active = wanted.join(listed, "captured_host").where(
+        "valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)")
     strength = F.struct((-F.length("host")).alias("size"), (F.col("list") != allow).alias("rejects"), "list", "host",
                         "valid_from")
     verdicts = active.groupBy("captured_host", "fetched_at").agg(F.min(strength).alias("entry"))

@@ -59,11 +59,14 @@ def write_archives(captures: DataFrame, path: str, min_revisit_bytes: int = 0) -
     rows = captures.select("page_id", F.coalesce("html", F.lit("")).alias("payload"), F.regexp_replace(
         F.regexp_replace("url", "\r", "%0D"), "\n", "%0A").alias("url"))
     rows = rows.withColumn("digest", payload_digest(F.col("payload")))
-    repeated = (rows.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1").drop("n"))
-    rows = rows.join(repeated, "digest", "left").withColumn("revisit", F.coalesce(
-        (F.octet_length("payload") >= min_revisit_bytes) & F.col("first_id").isNotNull()
-        & ~F.col("page_id").eqNullSafe(F.col("first_id")), F.lit(False)))
+    # Copies of one payload meet by their ids only; the payloads themselves are dealt out by page.
+    ids = rows.select("page_id", "digest")
+    first = ids.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = (ids.join(first, "digest").where("first_id IS NOT NULL AND NOT page_id <=> first_id")
+             .select(F.col("page_id").alias("later_id"), F.col("digest").alias("later_digest"), "first_id").distinct())
+    same = F.col("page_id").eqNullSafe(F.col("later_id")) & (F.col("digest") == F.col("later_digest"))
+    rows = rows.join(later, same, "left").withColumn(
+        "revisit", F.col("first_id").isNotNull() & (F.octet_length("payload") >= min_revisit_bytes))
     rows = rows.select("*", *[F.expr("uuid()").alias(c) for c in ("response_id", "request_id", "metadata_id")])
 
     uri = F.concat(F.lit("WARC-Target-URI: "), "url")

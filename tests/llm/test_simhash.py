@@ -3,7 +3,7 @@ import re
 
 import xxhash
 
-from postflow.llm.simhash import fingerprint, near_duplicates, without_near_duplicates
+from postflow.llm.simhash import fingerprint, linked, near_duplicates, without_near_duplicates
 
 
 def plain_fingerprint(text):
@@ -55,6 +55,27 @@ def test_components_equal_brute_force(spark):
         plain_components(rows), key=order)
 
 
+def test_links_within_a_large_family_are_all_found(spark):
+    """Fingerprints a few bits around one centre, and chains that leave it, against a comparison of all pairs."""
+    draw = random.Random(3)
+    centre = draw.getrandbits(64)
+    prints = {centre} | {centre ^ sum(1 << b for b in draw.sample(range(64), draw.choice([2, 4, 5, 7]))) for _ in range(500)}
+    for _ in range(20):
+        link = draw.getrandbits(64)
+        for _ in range(6):
+            link ^= sum(1 << b for b in draw.sample(range(64), 3))
+            prints.add(link)
+    signed = sorted(p - (p >> 63 << 64) for p in prints)
+    root = {p: p for p in signed}
+    for i, a in enumerate(signed):
+        for b in signed[:i]:
+            if ((a ^ b) % 2 ** 64).bit_count() <= 3 and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = {p: low if r == high else r for p, r in root.items()}
+    df = spark.createDataFrame([(p, draw.randrange(1, 4)) for p in signed], "bits bigint, n bigint")
+    assert {r.node: r.root for r in linked(df).collect()} == {p: r for p, r in root.items() if p != r}
+
+
 def test_one_row_of_each_component_stays(spark):
     rows = made_rows()
     df = spark.createDataFrame([(*r, 1) for r in rows], "doc_id bigint, text string, bits int")
