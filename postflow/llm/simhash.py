@@ -120,12 +120,16 @@ def linked(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     ``fingerprints`` holds ``bits``, each once, and ``n``, the number of documents that have it.
     """
-    table = fingerprints.select(F.struct((-F.col("n")).alias("order"), "bits", *_pivot_table(F.col("bits"))).alias("one"))
+    # Every fingerprint gets a row for each key, so its partitions must not be merged for being small now.
+    spread = fingerprints.repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bits")
+    table = spread.select(F.struct((-F.col("n")).alias("order"), "bits", *_pivot_table(F.col("bits"))).alias("one"))
     keys = F.array(*[F.struct(F.lit(i).alias("block"), F.col("one.bits").bitwiseAND(F.lit(m)).alias("value"))
                      for i, m in enumerate(_block_masks(max_bits))])
     keyed = table.select("one", F.explode(keys).alias("key"))
-    groups = keyed.groupBy("key").agg(F.min("one").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    met = stored(keyed.join(few(stored(groups), 6), "key"))
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    members = stored(keyed.join(few(stored(shared)), "key"))
+    centres = members.groupBy("key").agg(F.min("one").alias("centre"))
+    met = stored(members.join(few(stored(centres), 6), "key"))
     near = met.where((F.col("one.bits") != F.col("centre.bits")) & _close("one", "centre", max_bits))
     links = stored(near.select(F.col("one.bits").alias("a"), F.col("centre.bits").alias("b")).distinct())
 
