@@ -8,8 +8,8 @@ that begins in it, from the last on to the first again. Lines that agree in a ba
 be similar; whether they are is decided by the exact Jaccard similarity of the shingles
 that start at every character. Distributed union-find joins what is similar enough.
 
-Lines that share a band's signature are first compared with the smallest of them, so a
-large group of near copies costs one comparison a line. Where a band then still holds
+Lines that share a band's signature are first compared with the one that occurs most often,
+so a large group of near copies costs one comparison a line. Where a band then still holds
 lines of different components, its lines are compared across components. Similar
 lines share one of their rarest shingles, so only pairs that do are compared; this
 leaves out no similar pair.
@@ -129,17 +129,23 @@ def _roots(lines: DataFrame, signatures: DataFrame) -> DataFrame:
     """``node, root`` of the lines that are similar to a smaller one, directly or through others."""
     bands = signatures.select("hash", F.explode("keys").alias("band")).where("band IS NOT NULL")
     groups = bands.groupBy("band").agg(F.min("hash").alias("least"), F.max("hash").alias("last")).where("least != last")
-    met = stored(bands.join(few(stored(groups.select("band", "least"))), "band").where("hash != least").distinct())
-    tried = met.select(F.col("least").alias("a"), F.col("hash").alias("b")).distinct()
-    sets = _sets(lines, met.select(F.explode(F.array("least", "hash")).alias("hash")).distinct())
+    members = stored(bands.join(few(stored(groups.select("band")), 1), "band").groupBy("band", "hash").agg(
+        F.count(F.lit(1)).alias("n")))
+    # Copies differ less from their model than from each other, and the model is mostly the most frequent.
+    centres = members.groupBy("band").agg(F.max(F.struct("n", "hash"))["hash"].alias("centre"))
+    met = stored(members.join(few(stored(centres)), "band").select("band", "hash", "centre"))
+    tried = met.where("hash != centre").select(
+        F.least("centre", "hash").alias("a"), F.greatest("centre", "hash").alias("b")).distinct()
+    sets = _sets(lines, met.select("hash").distinct())
     links = stored(_similar(tried, sets))
     roots = connected(links)
 
-    # The least line of a band has been compared with all others, so only these are left to compare.
-    members = met.join(roots.withColumnRenamed("node", "hash"), "hash", "left").select(
-        "band", "hash", F.coalesce("root", "hash").alias("root"))
-    mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    apart = members.join(mixed, "band", "left_semi").select("hash", "root").distinct()
+    # The centre of a band has been compared with all others, so bands matter where the others still differ.
+    rooted = met.join(roots.withColumnRenamed("node", "hash"), "hash", "left").withColumn(
+        "root", F.coalesce("root", "hash"))
+    mixed = rooted.where("hash != centre").groupBy("band").agg(
+        F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    apart = rooted.join(mixed, "band", "left_semi").select("hash", "root").distinct()
     more = _similar(stored(_across(sets.join(few(stored(apart)), "hash"))), sets)
     return connected(links.unionByName(more))
 
