@@ -1,10 +1,9 @@
 """Byte-level BPE: encoding and decoding with a table of token ranks.
 
-Each task cuts its texts by the split pattern and encodes every distinct piece once,
-as a recursive DuckDB query inside the task: rows of (piece, position, token) join
-the merge table, every piece contracts its leftmost pair of lowest rank, and pieces
-leave the recursion when no pair is left. Decoding joins ids with the token table
-and concatenates their bytes by an ordered aggregation.
+Each task cuts its texts by the split pattern and encodes every distinct piece once: a
+piece starts as its bytes, and the neighbours that form the token of lowest rank are
+joined, the leftmost first, until no two neighbours form a token. Pairs wait in a heap, so a
+very long piece takes hardly more time a byte than a short one.
 
 Ids are those of the public ``tiktoken`` library without special tokens. Null
 texts count as empty and have no ids.
@@ -14,11 +13,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import accumulate, count, islice
+from heapq import heapify, heappop, heappush
+from itertools import accumulate, chain, count, islice
 
 import numpy as np
 import pandas as pd
@@ -30,45 +29,10 @@ from postflow.session import ship_library
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Memory of a task's DuckDB; larger inputs spill to the task's own temporary folder.
-MEMORY = "150MB"
 #: Encoded pieces that a worker process keeps for its next texts.
 KEPT_PIECES = 800_000
 SLICE_CHARS, SLICE_IDS = 8_000_000, 2_000_000
 
-#: In each round, ``least`` holds a piece's lowest rank and the leftmost position that has it. All
-#: its pairs of that rank are contracted at once, from left to right, and runs such as "aaaa" pair
-#: up from their start. Where a contraction could make a pair of still lower rank (``alone``), only
-#: the leftmost is. Every window states its order, since joins may move rows.
-ENCODE = """
-WITH RECURSIVE state(piece, pos, token, round) AS (
-    SELECT piece, pos, token, 0 FROM start
-  UNION ALL
-    (WITH pairs AS MATERIALIZED (
-        SELECT s.piece, s.pos, s.token, s.round, m.rank, m.alone
-        FROM (SELECT *, lead(token) OVER w AS next, lead(piece) OVER w AS next_piece FROM state
-              WINDOW w AS (ORDER BY piece, pos)) s
-        LEFT JOIN merges m ON m.a = s.token AND m.b = s.next AND s.piece = s.next_piece),
-    least AS (
-        SELECT piece, min(rank::BIGINT << 32 | pos) AS least FROM pairs WHERE rank IS NOT NULL GROUP BY piece),
-    lowest AS (
-        SELECT p.*, row_number() OVER (ORDER BY piece, pos) AS place,
-               coalesce(rank = least >> 32 AND (NOT alone OR pos = least & 4294967295), false) AS is_lowest
-        FROM pairs p JOIN least USING (piece)),
-    contracted AS (
-        SELECT *, is_lowest AND (place - coalesce(max(if(is_lowest, NULL, place)) OVER (
-                      ORDER BY place ROWS UNBOUNDED PRECEDING), 0)) % 2 = 1 AS merged
-        FROM lowest)
-    SELECT piece, pos, if(merged, rank, token), round + 1
-    FROM (SELECT *, lag(merged, 1, false) OVER (ORDER BY place) AS absorbed FROM contracted) WHERE NOT absorbed))
-SELECT piece, token FROM state JOIN (SELECT piece, max(round) AS round FROM state GROUP BY piece) USING (piece, round)
-ORDER BY piece, pos
-"""
-
-DECODE = """
-SELECT text, array_to_string(list(coalesce(bytes, error('id ' || token || ' has no token')) ORDER BY pos), '') AS bytes FROM ids LEFT JOIN tokens USING (token) GROUP BY text
-"""
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens and ranks of a ``.tiktoken`` file."""
@@ -89,31 +53,38 @@ def unknown_characters() -> str:
     return "".join(sorted(set(known) - set(bytes(matched.encode_ordinary("".join(known))).decode())))
 
 
+def joined(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of a piece that is encoded separately."""
+    ends = list(range(1, len(piece) + 1))  # of the token that starts at each place; 0 where none does
+    before = list(range(-1, len(piece)))  # the start of the token that ends at each place
+    waiting = [(rank, at, at + 2) for at in range(len(piece) - 1) if (rank := ranks.get(piece[at:at + 2])) is not None]
+    heapify(waiting)
+    while waiting:
+        _, start, end = heappop(waiting)
+        middle = ends[start]
+        if not 0 < middle < end or ends[middle] != end:
+            continue  # one of the two has been joined to another token since
+        ends[start], ends[middle], before[end] = end, 0, start
+        first = before[start]
+        if first >= 0 and (rank := ranks.get(piece[first:end])) is not None:
+            heappush(waiting, (rank, first, end))
+        if end < len(piece) and (rank := ranks.get(piece[start:ends[end]])) is not None:
+            heappush(waiting, (rank, start, ends[end]))
+    return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
+
+
 class Codec:
     """Encodes and decodes texts within one worker process."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN) -> None:
-        import duckdb
         import regex
 
         self.find = regex.compile(pattern).findall
         # The library takes characters that it doesn't know for symbols; so does the pattern once they are replaced by one.
         self.as_symbols = dict.fromkeys(map(ord, unknown_characters()), "\uFFFD")
-        self.has_unknown = re.compile(f"[{unknown_characters()}]").search if self.as_symbols else lambda text: None
+        self.unknown = frozenset(unknown_characters())
         self.ranks = ranks
-        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        pairs = [(a, b, rank) for token, rank in ranks.items() for at in range(1, len(token))
-                 if (a := ranks.get(token[:at])) is not None and (b := ranks.get(token[at:])) is not None]
-        merges = pd.DataFrame(pairs, columns=["a", "b", "rank"], dtype="int32")
-        alone = {part for a, b, rank in pairs for part in (a, b) if part > rank}
-        merges["alone"] = merges["rank"].isin(alone)
-        # Bytes travel as the 256 first characters, since DuckDB concatenates text only.
-        tokens = pd.DataFrame({"token": list(ranks.values()), "bytes": [t.decode("latin-1") for t in ranks]})
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY})
-        self.db.register("merges_given", merges)
-        self.db.register("tokens_given", tokens)
-        self.db.execute("CREATE TABLE merges AS FROM merges_given")
-        self.db.execute("CREATE TABLE tokens AS SELECT token::INT AS token, bytes FROM tokens_given")
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.forget()
 
     def forget(self) -> None:
@@ -122,33 +93,20 @@ class Codec:
 
     def cut(self, text: str) -> list[str]:
         """The pieces of a text that are encoded separately."""
-        if text.isascii() or not self.has_unknown(text):
+        if text.isascii() or self.unknown.isdisjoint(text):
             return self.find(text)
         ends = list(accumulate(map(len, self.find(text.translate(self.as_symbols)))))
         return [text[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn(self) -> None:
         """Encode the pieces seen since the last call."""
-        new = [p.encode() for p in islice(self.numbers, len(self.ends) - 1, None)]
-        if not new:
-            return
-        whole = np.array([self.ranks.get(p, -1) for p in new], np.int32)
-        open_, sizes = np.flatnonzero(whole < 0), np.ones(len(new), np.int64)
-        if len(open_):
-            lengths = np.array([len(new[i]) for i in open_])
-            first = np.repeat(np.cumsum(lengths) - lengths, lengths)
-            start = pd.DataFrame({
-                "piece": np.repeat(open_.astype(np.int32), lengths),
-                "pos": (np.arange(lengths.sum()) - first).astype(np.int32),
-                "token": self.of_byte[np.frombuffer(b"".join(new[i] for i in open_), np.uint8)]})
-            self.db.register("start", start)
-            found = self.db.sql(ENCODE).fetchnumpy()
-            sizes[open_] = np.bincount(found["piece"], minlength=len(new))[open_]
-        ids = np.repeat(whole, sizes)
-        if len(open_):
-            ids[ids < 0] = found["token"]
-        self.ids = np.concatenate([self.ids, ids])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        ids, ranks = [], self.ranks
+        for piece in map(str.encode, islice(self.numbers, len(self.ends) - 1, None)):
+            whole = ranks.get(piece)
+            ids.append(joined(piece, ranks) if whole is None else (whole,))
+        if ids:
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([*map(len, ids)])])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32)])
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """The ids of every text, in order."""
@@ -170,14 +128,7 @@ class Codec:
 
     def decode(self, ids: Sequence[np.ndarray]) -> list[bytes]:
         """The bytes of every sequence of ids."""
-        out = [b""] * len(ids)
-        table = pd.DataFrame({"text": np.repeat(np.arange(len(ids), dtype=np.int32), [len(i) for i in ids]),
-                              "token": np.concatenate([*ids, np.zeros(0, np.int32)]).astype(np.int32)})
-        table["pos"] = np.arange(len(table))
-        self.db.register("ids", table)
-        for text, content in self.db.sql(DECODE).fetchall():
-            out[text] = content.encode("latin-1")
-        return out
+        return [b"".join(map(self.tokens.__getitem__, i.tolist())) for i in map(np.asarray, ids)]
 
 
 class RankTable:

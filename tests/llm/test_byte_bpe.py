@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import time
 
 import pytest
 import tiktoken
@@ -40,6 +41,18 @@ def test_random_texts_equal_the_library(library):
     assert codec.decode(ids) == [t.encode() for t in texts]
 
 
+def test_accented_text_takes_little_more_time_than_ascii(library):
+    codec = byte_bpe.Codec(byte_bpe.read_ranks(RANKS))
+
+    def seconds(text):
+        begun = time.process_time()
+        [ids] = codec.encode([text])
+        assert ids.tolist() == library.encode_ordinary(text)
+        return time.process_time() - begun
+
+    assert seconds("l'été dernier " * 50_000) < 10 * seconds("last summer day " * 50_000)
+
+
 def test_columns_and_round_trip(spark, library):
     df = spark.createDataFrame([(i, t, "own") for i, t in enumerate(TEXTS)], "doc_id int, text string, n_tokens string")
     ids = byte_bpe.with_token_ids(df, RANKS)
