@@ -43,7 +43,8 @@ def distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polarity_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate polarity quantiles per language (values that occur in the data)."""
-    s = scored(spark, data_dir, ["lang"]).where("polarity IS NOT NULL")
+    # A filter on the polarity would score each text twice; the quantiles leave out null anyway.
+    s = scored(spark, data_dir, ["lang"])
     q = s.groupBy("lang").agg(F.percentile_approx("polarity", QUANTILES, QUANTILE_ACCURACY).alias("v"))
     return q.select("lang", F.posexplode("v").alias("i", "value")).select(
         "lang", F.element_at(F.array(*[F.lit(x) for x in QUANTILES]), F.col("i") + 1).alias("q"), "value")
