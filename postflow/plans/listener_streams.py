@@ -63,9 +63,12 @@ def stream_places(spark: SparkSession, data_dir: str, state: str | None = None)
 
 
 def incremental_file_ingest(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    """Merge landed listener files into the post archive, each file once."""
+    """Merge landed listener files into the post archive, each file once.
+
+    Files that wait together are merged together, since every merge rewrites the parts of the archive that it changes.
+    """
     base = state or fresh_dir(spark, "ingest")
-    jobs.ingest_stream(spark, stream_table(spark, data_dir, FEED, max_files_per_trigger=1), base + "/archive",
+    jobs.ingest_stream(spark, stream_table(spark, data_dir, FEED), base + "/archive",
                        base + "/quarantine", base + "/checkpoint")
     t = KeyedTable(spark, base + "/archive", ["id"], ["landed_at", "file_name", "line_no"], descending=False)
     return t.read().select(*jobs.INGEST_COLUMNS)
