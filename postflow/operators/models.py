@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from postflow.functions.text import clean_standard, letter_tokens
 from postflow.operators.features import bucket_of
 from postflow.operators.sentiment import marked_hits_sql, with_lexicon
+from postflow.session import shared_dir
 
 POSITIVE, NEGATIVE = "POSITIVE", "NEGATIVE"
 
@@ -87,6 +88,9 @@ def lda_topics(docs: DataFrame, key: str, tokens_col: str, stop_words: DataFrame
         key, F.coalesce("_buckets", F.array().cast("array<string>")).alias("_buckets"))
     counts = CountVectorizerModel.from_vocabulary(
         [str(i) for i in range(n_buckets)], inputCol="_buckets", outputCol="_counts").transform(bags)
+    # Every iteration draws its texts from the whole table, so the counts are stored and not made again each time.
+    shared_dir(docs.sparkSession)
+    counts = counts.select(key, "_counts").checkpoint()
     model = LDA(featuresCol="_counts", k=k, seed=seed, maxIter=max_iter, optimizer="online",
                 topicDistributionCol="_mix").fit(counts)
     described = (model.describeTopics(10)

@@ -12,7 +12,7 @@ from postflow.operators import features as ft
 from postflow.operators import language as lg
 from postflow.operators import models as md
 from postflow.plans.common import current
-from postflow.session import fresh_dir, read_table, stream_table
+from postflow.session import fresh_dir, read_table, shared_dir, stream_table
 from postflow.sinks.tables import read_batches
 from postflow.sources import topic as tp
 from postflow.streaming.jobs import MESSAGE_KEY
@@ -98,7 +98,8 @@ def topic_clusters(spark: SparkSession, data_dir: str, k: int = 8, top: int = 10
 def topic_model(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """LDA topics of current posts: each post's mixture with its main topic's terms."""
     cur = current(spark, data_dir).where("text IS NOT NULL")
-    docs = cur.select("id", ft.post_terms(cur).alias("terms"))
+    shared_dir(spark)
+    docs = cur.select("id", ft.post_terms(cur).alias("terms")).checkpoint()
     topics, mixes = md.lda_topics(docs, "id", "terms", read_table(spark, data_dir, "stop_words"), k=k)
     top_terms = topics.groupBy("topic").agg(
         F.array_sort(F.collect_list(F.struct("rank", "term", "weight"))).alias("_t"))
