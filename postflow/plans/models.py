@@ -84,8 +84,10 @@ def classify_french_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_clusters(spark: SparkSession, data_dir: str, k: int = 8, top: int = 10) -> DataFrame:
     """K-means clusters of current posts by TF-IDF, each with its top terms."""
     cur = current(spark, data_dir).where("text IS NOT NULL")
-    docs = cur.select("id", ft.post_terms(cur).alias("terms")).where(F.size("terms") > 0)
-    assigned = md.kmeans_clusters(docs, "terms", k=k).select("id", "cluster")
+    # Fitting reads the terms several times over; stored, each text is cleaned once.
+    shared_dir(spark)
+    docs = cur.select("id", ft.post_terms(cur).alias("terms")).checkpoint().where(F.size("terms") > 0)
+    assigned = md.kmeans_clusters(docs, "terms", k=k).select("id", "cluster").checkpoint()
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
     weights = ft.tf_idf(docs.select("id", F.explode("terms").alias("term")), "id", "term", n_docs)
     per = (weights.join(assigned, "id").groupBy("cluster", "term").agg(F.sum("tfidf").alias("weight")))
