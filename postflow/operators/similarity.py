@@ -1,19 +1,22 @@
-"""Near-duplicate detection: MinHash signatures with banded locality hashing.
+"""Near-duplicate detection: candidates by runs of hashes, verified exactly.
 
-Each document's set (e.g. word shingles) gets ``bands * rows`` min-hashes.
-Documents sharing all hashes of any band become candidates; candidates are
-then verified with their exact Jaccard similarity. With 20 bands of 5 rows a
-pair of similarity 0.8 is missed with probability (1 - 0.8^5)^20, about 4e-4.
+Each document's set (e.g. word shingles) is hashed once and sorted into a ring.
+Documents that share a run of neighbouring hashes become candidates; candidates are
+then verified with their exact Jaccard similarity. No similar pair is missed: in the ring of
+both documents' hashes, each hash that only one of them has breaks as many runs as a run is
+long, and runs are so short that some stay whole (see :func:`run_length`).
 
 Identical sets are folded into one representative (grouped by the set
 itself, so no hash collision can merge two texts) before the band join, so a
-text copied many times adds one bucket member, not many; its copies are
-paired afterwards (all of them are true pairs). Large buckets and groups of copies
+text copied many times adds one member to a run, not many; its copies are
+paired afterwards (all of them are true pairs). Large runs and groups of copies
 are cut into chunks, and every two chunks are paired in a task of their own.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +24,12 @@ from pyspark.sql import functions as F
 CHUNK = 10_000
 
 
-def minhash(items, n_hashes: int):
-    """``n_hashes`` min-hashes of a string array (hash of item and hash index)."""
-    return F.transform(F.sequence(F.lit(0), F.lit(n_hashes - 1)),
-                       lambda i: F.array_min(F.transform(items, lambda s: F.xxhash64(s, i))))
+def run_length(threshold: float) -> int:
+    """The most neighbours that two sets of this similarity are sure to share somewhere in their ring.
+
+    At most ``1 - threshold`` of the ring's hashes belong to one set only.
+    """
+    return max(1, math.ceil(1 / (1 - threshold) - 1e-9) - 1) if threshold < 1 else 1
 
 
 def jaccard(a, b):
@@ -50,23 +55,23 @@ def pairs_within(rows: DataFrame, group: list[str], key: str, chunk: int = CHUNK
     return met.select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b"))
 
 
-def similar_pairs(docs: DataFrame, key: str, items: str, threshold: float, bands: int = 20,
-                  rows: int = 5) -> DataFrame:
+def similar_pairs(docs: DataFrame, key: str, items: str, threshold: float) -> DataFrame:
     """Pairs ``key_a < key_b`` whose item sets have Jaccard >= ``threshold``.
 
-    ``docs`` holds ``key`` and a non-empty distinct array ``items``.
+    ``docs`` holds ``key`` and a distinct array ``items``; rows whose array is empty or null have no pairs.
     """
     from postflow.session import shared_dir
     shared_dir(docs.sparkSession)
     # The sets feed five branches below; writing them once to the shared
     # checkpoint folder keeps the upstream text pipeline from running five times.
-    d = docs.select(key, F.array_sort(F.col(items)).alias("s")).checkpoint()
+    d = docs.select(key, F.sort_array(F.col(items)).alias("s")).checkpoint().where(F.size("s") > 0)
     reps = d.groupBy("s").agg(F.min(key).alias("_rep"))
-    sig = reps.select("_rep", "s", minhash(F.col("s"), bands * rows).alias("_mh"))
-    band = sig.select("_rep", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda j: F.xxhash64(F.slice("_mh", j * rows + 1, rows)))).alias("_band", "_bucket")).checkpoint()
-    cand = pairs_within(band, ["_band", "_bucket"], "_rep").distinct().toDF("ra", "rb")
+    length = run_length(threshold)
+    hashed = reps.select("_rep", F.sort_array(F.transform("s", lambda x: F.xxhash64(x))).alias("_h"))
+    ring = hashed.select("_rep", "_h", F.concat("_h", F.slice("_h", 1, length - 1)).alias("_ring"))
+    runs = ring.select("_rep", F.explode(F.array_distinct(F.transform(
+        "_h", lambda _, i: F.xxhash64(F.slice("_ring", i + 1, length))))).alias("_run")).checkpoint()
+    cand = pairs_within(runs, ["_run"], "_rep").distinct().toDF("ra", "rb")
     sets = reps.select("_rep", "s")
     scored = (cand.join(sets.select(F.col("_rep").alias("ra"), F.col("s").alias("sa")), "ra")
               .join(sets.select(F.col("_rep").alias("rb"), F.col("s").alias("sb")), "rb")

@@ -43,6 +43,6 @@ def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_posts(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of current posts whose word-triple sets have Jaccard >= ``threshold``."""
     cur = current(spark, data_dir).where("text IS NOT NULL")
-    sh = cur.select("id", tx.word_shingles(tx.letter_tokens(tx.clean_standard("text")), 3).alias("sh"))
-    sh = sh.where(F.size("sh") > 0)
-    return similar_pairs(sh, "id", "sh", threshold)
+    # Tokens are a column of their own, so that each text is cleaned once however often its shingles refer to them.
+    words = cur.select("id", tx.letter_tokens(tx.clean_standard("text")).alias("words"))
+    return similar_pairs(words.select("id", tx.word_shingles("words", 3).alias("sh")), "id", "sh", threshold)
