@@ -8,8 +8,8 @@ removed. Windows that may be equal are brought together first:
 2. Only passages whose anchor occurs in several documents go on. Equal ones are folded, with the smallest document id.
 3. Different passages with one anchor share some windows, but not all. They are dealt into groups by their anchor. In
    a group, shards of passages get their Burrows-Wheeler transform each, and the transforms are merged: all suffixes
-   are interleaved by their first byte, and every further round takes the byte before each suffix and so
-   orders the suffixes that are one byte longer. Suffixes that are still together after 50 rounds
+   are interleaved by their first eight bytes, and every further round takes the byte before each suffix and so
+   orders the suffixes that are one byte longer. Suffixes that are still together at the end
    share 50 bytes; those that are alone share no more than the bytes so far and leave the merge.
 4. Every passage learns, for each of its windows, the first document that has it.
 
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.llm.common import replacing, stored
+from postflow.llm.common import discard, replacing, stored
 from postflow.session import ship_library
 
 WINDOW, GRAM = 50, 20
@@ -77,17 +77,21 @@ def passages(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def transform(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Burrows-Wheeler transform of a shard of texts, ordered by the first 64 bytes of each suffix.
+    """Burrows-Wheeler transform of a shard of texts, ordered by at least the first ``WINDOW`` bytes of each suffix.
 
     Returns the place of every suffix in order, the byte before it (-1 at the start of
     a text) and the row of the suffix that begins with that byte.
     """
     n = len(data)
-    rank = np.unique(_eight_bytes(data), return_inverse=True)[1]
-    for width in (8, 16, 32):
-        key = rank * (n + 1)
-        key[:n - width] += rank[width:] + 1
-        rank = np.unique(key, return_inverse=True)[1]
+    rank, width = np.unique(_eight_bytes(data), return_inverse=True)[1], 8
+    # Three ranks fit into one number unless the shard is very long; then two are joined at a time.
+    joined = 3 if (n + 1) ** 3 < 1 << 63 else 2
+    while width < WINDOW:
+        key = rank
+        for at in range(width, joined * width, width):
+            key = key * (n + 1)
+            key[:max(0, n - at)] += rank[at:] + 1
+        rank, width = np.unique(key, return_inverse=True)[1], joined * width
     order = np.argsort(rank, kind="stable")
     row = np.empty(n, np.int64)
     row[order] = np.arange(n)
@@ -111,18 +115,26 @@ def merge(texts: list[bytes], shard_bytes: int = SHARD_BYTES) -> tuple[np.ndarra
         longer.append(row + base)
     place, before, longer = map(np.concatenate, (place, before, longer))
 
-    rows, byte, block = np.arange(len(data)), data[place], np.zeros(len(data), np.int64)
-    for depth in range(1, WINDOW + 1):
-        if depth > 1:
-            byte = before[rows]
-            held = byte >= 0
-            rows, block, byte = longer[rows[held]], block[held], byte[held].astype(np.uint8)
+    inside = np.ones(len(data), bool)  # places with eight bytes of their text to come
+    for edge in edges[1:].tolist():
+        inside[max(0, edge - 7):edge] = False
+    eight = _eight_bytes(data)[place]
+    rows = np.flatnonzero(inside[place])
+    rows = rows[np.argsort(eight[rows])]
+    new = np.ones(len(rows) + 1, bool)
+    new[1:-1] = np.diff(eight[rows]) != 0
+    shared = ~(new[:-1] & new[1:])
+    rows, block = rows[shared], np.cumsum(new[:-1], dtype=np.int32)[shared]
+    for _ in range(8, WINDOW):
+        byte = before[rows]
+        held = byte >= 0
+        rows, block, byte = longer[rows[held]], block[held], byte[held].astype(np.uint8)
         order = np.argsort(byte, kind="stable")
         rows, block, byte = rows[order], block[order], byte[order]
         new = np.ones(len(rows) + 1, bool)
         new[1:-1] = (byte[1:] != byte[:-1]) | (block[1:] != block[:-1])
         shared = ~(new[:-1] & new[1:])
-        rows, block = rows[shared], np.cumsum(new[:-1])[shared]
+        rows, block = rows[shared], np.cumsum(new[:-1], dtype=np.int32)[shared]
     return place[rows], block
 
 
@@ -226,6 +238,9 @@ def shared_spans(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
 
     found = stored(cut.groupBy("anchor", "key", "passage").agg(F.min("id").alias("first"))
                    .withColumn("n_bytes", F.length("passage")))
+    # From here on, the passages are read from ``found``, where each is held once.
+    places = stored(cut.select("id", "start", "anchor", "key"))
+    discard(cut)
     sizes = found.groupBy("anchor").agg(F.sum("n_bytes").alias("size"))
     # Small enough to broadcast, as each of these anchors has ``group_bytes`` of the text to itself.
     large = F.broadcast(stored(sizes.where(F.col("size") > group_bytes).select("anchor")))
@@ -234,13 +249,16 @@ def shared_spans(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
               .groupBy(F.pmod("anchor", F.lit(1 + total // group_bytes)).alias("group"))
               .applyInArrow(_merged, f"anchor bigint, key bigint, windows {STRETCHES}"))
     known = stored(merged.unionByName(_window_by_window(found.join(large, "anchor"))))
+    discard(found)
 
     earlier = F.filter("windows", lambda w: w["first"] < F.col("id"))
     spans = F.transform(earlier, lambda w: F.struct(
         (F.col("start") + w["start"]).alias("start"), (F.col("start") + w["end"] + WINDOW - 1).alias("end")))
-    return stored(cut.select("id", "start", "anchor", "key").join(known, ["anchor", "key"])
-            .select("id", spans.alias("spans")).where(F.size("spans") > 0)
-            .groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    repeated = stored(places.join(known, ["anchor", "key"])
+                      .select("id", spans.alias("spans")).where(F.size("spans") > 0)
+                      .groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    discard(places, known)
+    return repeated
 
 
 def without(text: bytes, spans: list[dict]) -> tuple[list[dict], bytes]:

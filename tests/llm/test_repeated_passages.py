@@ -1,9 +1,11 @@
+import os
 import random
 
 import numpy as np
 import pytest
 
 from postflow.llm.repeated_passages import LAST, first_documents, merge, without_repeated_passages
+from postflow.session import shared_dir
 
 
 def plain(rows):
@@ -76,3 +78,12 @@ def test_stretches():
 
 def test_no_rows(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_passages_are_not_left_on_disk(spark):
+    folder = os.path.join(shared_dir(spark), "postflow", "llm")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    df = spark.createDataFrame(made_rows(), "doc_id bigint, text string")
+    assert without_repeated_passages(df).count() == len(made_rows())
+    left = [spark.read.parquet(os.path.join(folder, name)).columns for name in set(os.listdir(folder)) - before]
+    assert sorted(left) == [["anchor"], ["id", "spans"]]
