@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.common import stored
+from postflow.llm.common import discard, stored
 
 
 def _state(links: DataFrame) -> tuple:
@@ -34,7 +34,9 @@ def connected(links: DataFrame) -> DataFrame:
         smaller = larger.join(parent, "node").select(
             F.explode(F.array(F.struct("node", F.col("m").alias("root")),
                               F.struct(F.col("root").alias("node"), F.col("m").alias("root")))).alias("l")).select("l.*")
-        tree = stored(smaller.where("node != root").distinct())
+        shorter = stored(smaller.where("node != root").distinct())
+        discard(tree, larger)
+        tree = shorter
         after = _state(tree)
         if after == before:
             break

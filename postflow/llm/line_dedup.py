@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.llm.common import few, stored
+from postflow.llm.common import discard, few, stored
 from postflow.llm.components import connected
 
 SHINGLE_CHARS = 8
@@ -122,7 +122,9 @@ def _across(sets: DataFrame) -> DataFrame:
     met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root"))
                  & ((F.col("y.root") == F.col("x.top")) | (F.col("x.hash") < F.col("y.hash")))
                  & _enough(most, F.col("x.size"), F.col("y.size")))
-    return met.select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b")).distinct()
+    pairs = stored(met.select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b")).distinct())
+    discard(rare)
+    return pairs
 
 
 def _roots(lines: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -140,8 +142,10 @@ def _roots(lines: DataFrame, signatures: DataFrame) -> DataFrame:
         "band", "hash", F.coalesce("root", "hash").alias("root"))
     mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     apart = members.join(mixed, "band", "left_semi").select("hash", "root").distinct()
-    more = _similar(stored(_across(sets.join(few(stored(apart)), "hash"))), sets)
-    return connected(links.unionByName(more))
+    pairs = _across(sets.join(few(stored(apart)), "hash"))
+    joined = connected(links.unionByName(_similar(pairs, sets)))
+    discard(met, sets, links, roots, pairs)
+    return joined
 
 
 def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
@@ -160,7 +164,8 @@ def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text
     hashed = _lines(texts, min_words)
     signatures = stored(_band_keys(hashed))
     roots = _roots(hashed, signatures)
-    owners = signatures.groupBy("hash").agg(F.min("doc").alias("owner"), F.count(F.lit(1)).alias("n"))
+    owners = stored(signatures.groupBy("hash").agg(F.min("doc").alias("owner"), F.count(F.lit(1)).alias("n")))
+    discard(signatures)
     # Lines that occur once and resemble no other are never looked at again.
     named = owners.join(
         roots.select(F.col("node").alias("hash"), "root"), "hash", "left").withColumn("root", F.coalesce("root", "hash"))

@@ -1,6 +1,8 @@
+import os
 import random
 
 from postflow.llm.line_dedup import without_repeated_lines
+from postflow.session import shared_dir
 
 A = "the quick brown fox jumps over the lazy dog while seven wise owls watch from an old oak tree near the river bank"
 B = "a completely different sentence about cooking rice with saffron, onions and slowly roasted almonds for many guests"
@@ -93,3 +95,11 @@ def test_links_agree_with_a_comparison_of_all_lines(spark):
     removed = {r.doc_id for r in without_repeated_lines(df).where("n_removed_lines > 0").collect()}
     assert len(repeated) > 30
     assert removed <= repeated and len(removed) >= 0.9 * len(repeated)
+
+
+def test_signatures_and_shingles_are_not_left_on_disk(spark):
+    folder = os.path.join(shared_dir(spark), "postflow", "llm")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    assert len(run(spark, rows((1, A), (2, A.replace("seven", "eight")), (3, B)))) == 3
+    left = {c for name in set(os.listdir(folder)) - before for c in spark.read.parquet(os.path.join(folder, name)).columns}
+    assert "owner" in left and not left & {"keys", "set", "at"}
