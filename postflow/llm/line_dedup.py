@@ -8,11 +8,12 @@ that begins in it, from the last on to the first again. Lines that agree in a ba
 be similar; whether they are is decided by the exact Jaccard similarity of the shingles
 that start at every character. Distributed union-find joins what is similar enough.
 
-Lines that share a band's signature are first compared with the smallest of them, so a
+Lines that share a band's signature are first compared with the most typical of them, so a
 large group of near copies costs one comparison a line. Where a band then still holds
-lines of different components, its lines are compared across components. Similar
-lines share one of their rarest shingles, so only pairs that do are compared; this
-leaves out no similar pair.
+lines of different components, its lines are compared across components. Each line has a
+short parity sketch of its shingles, from which two lines have a least number of different
+shingles. This rules out nearly all pairs that are not similar, and no similar one, so
+only few lines are compared by their shingles.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ BANDS, ROWS = 10, 3
 SIMILARITY = 0.8
 #: Shorter lines recur in honest texts and prove no copying.
 MIN_WORDS = 5
+#: Bigints in a line's sketch. With 1,024 bits, lines of some hundred characters are told apart well.
+SKETCH = 16
 
 #: From U+0E00 on lie the scripts without spaces; each character there counts as a word.
 _WORD = r"(?>[\x21-\u0DFF]++|\S)"
@@ -43,8 +46,9 @@ def _shingles(line: Column, pattern: str) -> Column:
 
 def _band_keys(lines: DataFrame) -> DataFrame:
     """``hash, doc, keys``: the signatures of a line's bands, null for a band that holds none of its hashes."""
-    lines = lines.select("hash", "doc", F.sort_array(F.transform(
-        _shingles(F.col("line"), _AT_WORDS), lambda s: F.xxhash64(s))).alias("sorted"))
+    # A shingle counts once, or all lines that repeat a common word would share a run of one hash.
+    lines = lines.select("hash", "doc", F.sort_array(F.array_distinct(F.transform(
+        _shingles(F.col("line"), _AT_WORDS), lambda s: F.xxhash64(s)))).alias("sorted"))
     # The bands' lower ends are sorted in among the hashes, so their places tell where each band begins.
     ends = [-(1 << 63) + (i << 64) // BANDS for i in range(BANDS)]
     lines = lines.withColumn("marked", F.sort_array(F.concat("sorted", F.array(*map(F.lit, ends)))))
@@ -82,69 +86,77 @@ def _enough(shared: Column, size_a: Column, size_b: Column) -> Column:
     return shared * (1 + SIMILARITY) >= SIMILARITY * (size_a + size_b) - 1e-6
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a < b``, hashes of lines) whose shingles are similar enough."""
-    sizes = sets.select("hash", "size")
-    alike = (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-             .where(_enough(F.least("size_a", "size_b"), F.col("size_a"), F.col("size_b"))))
-    both = (few(stored(alike)).join(sets.select(F.col("hash").alias("a"), F.col("set").alias("set_a")), "a")
-            .join(sets.select(F.col("hash").alias("b"), F.col("set").alias("set_b")), "b"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(_enough(shared, F.col("size_a"), F.col("size_b"))).select("a", "b")
+def _sketches(sets: DataFrame) -> DataFrame:
+    """``hash, size, bits0, bits1, ...``: for every bit, whether an odd number of the line's shingles falls on it."""
+    each = sets.select("hash", "size", F.explode("set").alias("shingle"))
+    bit = F.expr(f"shiftleft(1L, shingle DIV {SKETCH} & 63)")
+    part = F.pmod("shingle", F.lit(SKETCH))
+    return each.groupBy("hash", "size").agg(
+        *[F.bit_xor(F.when(part == i, bit).otherwise(F.lit(0).cast("bigint"))).alias(f"bits{i}") for i in range(SKETCH)])
 
 
-def _rarest(sets: DataFrame) -> DataFrame:
-    """``hash, root, size, at, shingle``: the rarest shingles of each line, one of which any similar line has too.
+def _may_be_similar(a: str, b: str) -> Column:
+    """Whether the sketches of lines ``a`` and ``b`` allow that they are similar; true for all that are.
 
-    ``at`` is the shingle's place in the line's set from the rarest on. Shingles that
-    only one line has come first and are left out, since no other line can meet them.
+    Every bit that differs takes a shingle that only one of them has.
     """
-    each = sets.select("hash", "root", "size", F.explode("set").alias("shingle"))
-    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    ranked = each.join(few(stored(common)), "shingle").groupBy("hash", "root", "size").agg(
-        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
-    own = F.col("size") - F.size("ranked")
-    length = F.col("size") - F.floor(SIMILARITY * F.col("size")).cast("int") + 1
-    rare = F.slice("ranked", F.lit(1), F.greatest(length - own, F.lit(0)))
-    return ranked.select("hash", "root", "size", own.alias("own"), F.posexplode(rare).alias("i", "s")).select(
-        "hash", "root", "size", (F.col("own") + F.col("i")).alias("at"), "s.shingle")
-
-
-def _across(sets: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of lines with different roots that may be similar; ``sets`` has ``hash, root, set``."""
-    rare = stored(_rarest(sets))
-    # One side leaves out the lines of a shingle's smallest root, mostly its largest component.
-    mixed = rare.groupBy("shingle").agg(F.min("root").alias("top"), F.max("root").alias("last")).where("top != last")
-    x = rare.join(mixed.select("shingle", "top"), "shingle").where("root != top").alias("x")
-    y = rare.alias("y")
-    # For the rarest shingle that both have, all others they share come after it in both.
-    most = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
-    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root"))
-                 & ((F.col("y.root") == F.col("x.top")) | (F.col("x.hash") < F.col("y.hash")))
-                 & _enough(most, F.col("x.size"), F.col("y.size")))
-    pairs = stored(met.select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b")).distinct())
-    discard(rare)
-    return pairs
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    differ = sum((F.bit_count(F.col(f"{a}.bits{i}").bitwiseXOR(F.col(f"{b}.bits{i}"))) for i in range(SKETCH)), F.lit(0))
+    return _enough(F.least(size_a, size_b), size_a, size_b) & _enough((size_a + size_b - differ) / 2, size_a, size_b)
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The stored ``pairs`` (``a < b``, hashes of lines) whose shingles are similar enough."""
+    pairs = few(pairs)
+    one, other = (pairs.join(sets.select("hash", "set", "size").toDF(x, f"set_{x}", f"size_{x}"), x) for x in "ab")
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    return one.join(other, ["a", "b"]).where(_enough(shared, F.col("size_a"), F.col("size_b"))).select("a", "b")
+
+
+def _pairs(found: DataFrame, a: str, b: str) -> DataFrame:
+    """The hashes of lines ``a`` and ``b``, each pair once and the smaller first."""
+    ends = F.col(f"{a}.hash"), F.col(f"{b}.hash")
+    return stored(found.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct())
 
 
 def _roots(lines: DataFrame, signatures: DataFrame) -> DataFrame:
     """``node, root`` of the lines that are similar to a smaller one, directly or through others."""
     bands = signatures.select("hash", F.explode("keys").alias("band")).where("band IS NOT NULL")
     groups = bands.groupBy("band").agg(F.min("hash").alias("least"), F.max("hash").alias("last")).where("least != last")
-    met = stored(bands.join(few(stored(groups.select("band", "least"))), "band").where("hash != least").distinct())
-    tried = met.select(F.col("least").alias("a"), F.col("hash").alias("b")).distinct()
-    sets = _sets(lines, met.select(F.explode(F.array("least", "hash")).alias("hash")).distinct())
+    shared = stored(groups.select("band"))
+    met = stored(bands.join(few(shared, 1), "band").distinct())
+    # The more lines a line meets in all its bands, the more typical it is of them.
+    meets = met.join(met.groupBy("band").agg(F.count(F.lit(1)).alias("n")), "band").groupBy("hash").agg(
+        F.sum("n").alias("meets"), F.collect_list("band").alias("bands"))
+    sets = _sets(lines, met.select("hash").distinct())
+    one = F.struct("meets", "hash", "size", *[f"bits{i}" for i in range(SKETCH)]).alias("one")
+    known = stored(_sketches(sets).join(meets, "hash").select(one, "bands"))
+
+    members = known.select("one", "bands", F.explode("bands").alias("band"))
+    centres = stored(members.groupBy("band").agg(F.max("one").alias("centre")))
+    near = members.join(few(centres, SKETCH + 4), "band").where(
+        (F.col("one.hash") != F.col("centre.hash")) & _may_be_similar("one", "centre"))
+    tried = _pairs(near, "one", "centre")
     links = stored(_similar(tried, sets))
     roots = connected(links)
 
-    # The least line of a band has been compared with all others, so only these are left to compare.
-    members = met.join(roots.withColumnRenamed("node", "hash"), "hash", "left").select(
-        "band", "hash", F.coalesce("root", "hash").alias("root"))
-    mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    apart = members.join(mixed, "band", "left_semi").select("hash", "root").distinct()
-    pairs = _across(sets.join(few(stored(apart)), "hash"))
+    # A band's centre has been compared with all others, so only these are left to compare.
+    members = members.withColumn("node", F.col("one.hash")).join(roots, "node", "left").withColumn(
+        "root", F.coalesce("root", "node"))
+    mixed = members.groupBy("band").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"),
+        F.max(F.struct("one.meets", "node", "root"))["root"].alias("top")).where("low != high")
+    tops = stored(mixed.select("band", "top"))
+    rest = stored(members.join(few(tops), "band").select("band", "top", "one", "bands", "root"))
+    # Lines of the centre's component, mostly the largest, have no need to look for each other.
+    x = rest.where("root != top").select("band", "one", "bands", "root", "top").toDF("band", "x", "x_bands", "x_root", "top")
+    y = rest.select("band", "one", "bands", "root").toDF("band", "y", "y_bands", "y_root")
+    apart = (F.col("x_root") != F.col("y_root")) & ((F.col("y_root") == F.col("top")) | (F.col("x.hash") < F.col("y.hash")))
+    # Lines that share several bands are compared in one of them.
+    first = F.array_min(F.array_intersect("x_bands", "y_bands")) == F.col("band")
+    pairs = _pairs(x.join(y, "band").where(apart & _may_be_similar("x", "y") & first), "x", "y")
     joined = connected(links.unionByName(_similar(pairs, sets)))
-    discard(met, sets, links, roots, pairs)
+    discard(shared, met, sets, known, centres, tried, links, roots, tops, rest, pairs)
     return joined
 
 

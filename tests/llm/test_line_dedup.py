@@ -1,6 +1,9 @@
 import os
 import random
 
+from pyspark.sql import functions as F
+
+from postflow.llm import line_dedup
 from postflow.llm.line_dedup import without_repeated_lines
 from postflow.session import shared_dir
 
@@ -103,3 +106,24 @@ def test_signatures_and_shingles_are_not_left_on_disk(spark):
     assert len(run(spark, rows((1, A), (2, A.replace("seven", "eight")), (3, B)))) == 3
     left = {c for name in set(os.listdir(folder)) - before for c in spark.read.parquet(os.path.join(folder, name)).columns}
     assert "owner" in left and not left & {"keys", "set", "at"}
+
+
+def test_lines_that_repeat_one_common_word_share_no_signature(spark):
+    words = B.replace(",", "").split()
+    lines = [("the " * 9 + " ".join(words[i:i + 5]), i) for i in (0, 6, 12)]
+    df = spark.createDataFrame(lines, "line string, doc int").withColumn("hash", F.xxhash64("line"))
+    keys = [k for r in line_dedup._band_keys(df).collect() for k in r["keys"] if k is not None]
+    assert len(keys) > 3 and len(set(keys)) == len(keys)
+
+
+def test_few_pairs_of_a_large_group_are_compared_by_their_shingles(spark, monkeypatch):
+    """Lines around one shared passage meet in its signatures, but their sketches tell them apart."""
+    rng = random.Random(3)
+    own = [" ".join("".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(12)) for _ in range(60)]
+    lines = [f"{o} {A}" for o in own] + [f"{own[0]} {A}s"]
+    compared = []
+    similar = line_dedup._similar
+    monkeypatch.setattr(line_dedup, "_similar", lambda pairs, sets: compared.append(pairs.count()) or similar(pairs, sets))
+    got = run(spark, rows(*enumerate(lines)))
+    assert [k for k, t, _ in got if not t] == [60]
+    assert 1 <= sum(compared) < len(lines)
