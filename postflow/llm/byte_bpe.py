@@ -21,6 +21,7 @@ from itertools import accumulate, chain, count, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,10 @@ from postflow.session import ship_library
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded pieces that a worker process keeps for its next texts.
-KEPT_PIECES = 800_000
-SLICE_CHARS, SLICE_IDS = 8_000_000, 2_000_000
+#: Encoded pieces that a worker process holds at most before it forgets the rarer half; some 150 bytes each.
+KEPT_PIECES = 250_000
+#: Texts are encoded so many at a time, and fewer if they are long.
+SLICE_TEXTS, SLICE_CHARS, SLICE_IDS = 500, 2_000_000, 2_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -85,11 +87,16 @@ class Codec:
         self.unknown = frozenset(unknown_characters())
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.forget()
-
-    def forget(self) -> None:
         self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
-        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.ids, self.ends, self.uses = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.int64)
+
+    def forget(self, kept: int) -> None:
+        """Forget all encoded pieces but the ``kept`` most used ones; older uses count less each time."""
+        often = np.sort(np.argsort(-self.uses, kind="stable")[:kept])
+        pieces = list(self.numbers)  # in the order of their numbers
+        self.numbers = defaultdict(count(len(often)).__next__, {pieces[at]: i for i, at in enumerate(often.tolist())})
+        self.ids, self.ends = self._ids_of(often), np.append(0, np.cumsum(np.diff(self.ends)[often]))
+        self.uses = self.uses[often] // 2
 
     def cut(self, text: str) -> list[str]:
         """The pieces of a text that are encoded separately."""
@@ -108,12 +115,18 @@ class Codec:
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([*map(len, ids)])])
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32)])
 
+    def _ids_of(self, pieces: np.ndarray) -> np.ndarray:
+        """The ids of a sequence of pieces, given by their numbers."""
+        first, sizes = self.ends[pieces], self.ends[pieces + 1] - self.ends[pieces]
+        shift = np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+        return self.ids[shift + np.arange(len(shift))]
+
     def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """The ids of every text, in order."""
         at = 0
         while at < len(texts):
             if len(self.numbers) > KEPT_PIECES:
-                self.forget()
+                self.forget(KEPT_PIECES // 2)
             cut, chars = [], 0
             while at < len(texts) and chars < SLICE_CHARS:
                 text = texts[at] or ""
@@ -121,10 +134,10 @@ class Codec:
                 cut.append(np.fromiter(map(self.numbers.__getitem__, pieces), np.int32, len(pieces)))
                 chars, at = chars + len(text), at + 1
             self._learn()
-            for pieces in cut:
-                first, sizes = self.ends[pieces], self.ends[pieces + 1] - self.ends[pieces]
-                shift = np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
-                yield self.ids[shift + np.arange(len(shift))]
+            uses = np.bincount(np.concatenate(cut), minlength=len(self.numbers))
+            uses[:len(self.uses)] += self.uses
+            self.uses = uses
+            yield from map(self._ids_of, cut)
 
     def decode(self, ids: Sequence[np.ndarray]) -> list[bytes]:
         """The bytes of every sequence of ids."""
@@ -154,17 +167,14 @@ def with_token_ids(df: DataFrame, ranks_path: str, text: str = "text", ids: str
     ship_library(spark)
     table = RankTable(spark, ranks_path)
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            held, waiting = [], 0
-            for found in table.codec().encode(texts.tolist()):
-                held.append(found)
-                waiting += len(found)
-                if waiting > SLICE_IDS:
-                    yield pd.Series(held, dtype=object)
-                    held, waiting = [], 0
-            yield pd.Series(held, dtype=object)
+    @F.arrow_udf("array<int>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            # Only a slice of the batch is held as Python strings and ids at a time.
+            for at in range(0, len(batch), SLICE_TEXTS):
+                found = list(table.codec().encode(batch.slice(at, SLICE_TEXTS).to_pylist()))
+                ends = np.append(0, np.cumsum([*map(len, found)])).astype(np.int32)
+                yield pa.ListArray.from_arrays(ends, np.concatenate(found))
 
     return df.select(*replacing(df, ids), encoded(F.col(f"`{text}`")).alias(ids))
 

@@ -41,6 +41,18 @@ def test_random_texts_equal_the_library(library):
     assert codec.decode(ids) == [t.encode() for t in texts]
 
 
+def test_a_worker_holds_few_pieces_and_keeps_the_most_used(library, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "KEPT_PIECES", 100)
+    monkeypatch.setattr(byte_bpe, "SLICE_CHARS", 400)
+    texts = [f"common words recur {i * 7919} zq{i:x}xj" for i in range(2000)]
+    codec = byte_bpe.Codec(byte_bpe.read_ranks(RANKS))
+    for ids, text in zip(codec.encode(texts), texts, strict=True):
+        assert ids.tolist() == library.encode_ordinary(text)
+        assert len(codec.numbers) < 200
+    codec.forget(4)
+    assert {" words", " recur"} <= set(codec.numbers) and len(codec.numbers) == 4
+
+
 def test_accented_text_takes_little_more_time_than_ascii(library):
     codec = byte_bpe.Codec(byte_bpe.read_ranks(RANKS))
 
