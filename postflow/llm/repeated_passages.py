@@ -229,17 +229,19 @@ def shared_spans(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     The spans may overlap and come in no order.
     """
     by_anchor = Window.partitionBy("anchor")
-    anchors = (docs.mapInArrow(_anchors, "anchor bigint, id bigint")
+    # Stored before the texts are shuffled, so that the shuffle files of all anchors are gone by then.
+    anchors = stored(docs.mapInArrow(_anchors, "anchor bigint, id bigint")
                .withColumn("least", F.min("id").over(by_anchor)).withColumn("most", F.max("id").over(by_anchor))
                .where("least < most").groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
     cut = stored(docs.join(anchors, "id").mapInArrow(
-        _shared_passages, "id bigint, start int, anchor bigint, passage binary")
-        .withColumn("key", F.xxhash64("passage")))
+        _shared_passages, "id bigint, start int, anchor bigint, passage binary"), "zstd")
+    discard(anchors)
 
-    found = stored(cut.groupBy("anchor", "key", "passage").agg(F.min("id").alias("first"))
-                   .withColumn("n_bytes", F.length("passage")))
+    key = F.xxhash64("passage").alias("key")
+    found = stored(cut.groupBy("anchor", key, "passage").agg(F.min("id").alias("first"))
+                   .withColumn("n_bytes", F.length("passage")), "zstd")
     # From here on, the passages are read from ``found``, where each is held once.
-    places = stored(cut.select("id", "start", "anchor", "key"))
+    places = stored(cut.select("id", "start", "anchor", key))
     discard(cut)
     sizes = found.groupBy("anchor").agg(F.sum("n_bytes").alias("size"))
     # Small enough to broadcast, as each of these anchors has ``group_bytes`` of the text to itself.

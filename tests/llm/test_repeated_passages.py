@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+from postflow.llm import repeated_passages
 from postflow.llm.repeated_passages import LAST, first_documents, merge, without_repeated_passages
 from postflow.session import shared_dir
 
@@ -87,3 +88,12 @@ def test_passages_are_not_left_on_disk(spark):
     assert without_repeated_passages(df).count() == len(made_rows())
     left = [spark.read.parquet(os.path.join(folder, name)).columns for name in set(os.listdir(folder)) - before]
     assert sorted(left) == [["anchor"], ["id", "spans"]]
+
+
+def test_anchors_are_done_before_texts_are_shuffled(spark, monkeypatch):
+    """The shuffle files of a stored table go when it is written, so those of anchors and passages never lie side by side."""
+    written, stored = [], repeated_passages.stored
+    monkeypatch.setattr(repeated_passages, "stored", lambda df, *how: written.append(df.columns) or stored(df, *how))
+    df = spark.createDataFrame(made_rows(), "doc_id bigint, text string")
+    assert without_repeated_passages(df).count() == len(made_rows())
+    assert written[:2] == [["id", "anchors"], ["id", "start", "anchor", "passage"]]
