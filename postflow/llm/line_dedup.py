@@ -45,21 +45,22 @@ def _shingles(line: Column, pattern: str) -> Column:
 
 
 def _band_keys(lines: DataFrame) -> DataFrame:
-    """``hash, doc, keys``: the signatures of a line's bands, null for a band that holds none of its hashes."""
+    """``lines`` without their text, and as ``keys`` the signatures of the bands, null for a band that holds no hash."""
+    place = [c for c in lines.columns if c != "line"]
     # A shingle counts once, or all lines that repeat a common word would share a run of one hash.
-    lines = lines.select("hash", "doc", F.sort_array(F.array_distinct(F.transform(
+    lines = lines.select(*place, F.sort_array(F.array_distinct(F.transform(
         _shingles(F.col("line"), _AT_WORDS), lambda s: F.xxhash64(s)))).alias("sorted"))
     # The bands' lower ends are sorted in among the hashes, so their places tell where each band begins.
     ends = [-(1 << 63) + (i << 64) // BANDS for i in range(BANDS)]
     lines = lines.withColumn("marked", F.sort_array(F.concat("sorted", F.array(*map(F.lit, ends)))))
     begins = [(F.array_position("marked", F.lit(end)) - (i + 1)).cast("int").alias(f"b{i}") for i, end in enumerate(ends)]
-    lines = lines.select("hash", "doc", "sorted", F.size("sorted").alias(f"b{BANDS}"), *begins)
+    lines = lines.select(*place, "sorted", F.size("sorted").alias(f"b{BANDS}"), *begins)
 
     def signature(i: int) -> Column:
         run = [F.get("sorted", (F.col(f"b{i}") + j) % F.col(f"b{BANDS}")) for j in range(ROWS)]
         return F.when(F.col(f"b{i}") < F.col(f"b{i + 1}"), F.xxhash64(F.lit(i), *run))
 
-    return lines.select("hash", "doc", F.array(*map(signature, range(BANDS))).alias("keys"))
+    return lines.select(*place, F.array(*map(signature, range(BANDS))).alias("keys"))
 
 
 def _lines(texts: DataFrame, min_words: int) -> DataFrame:
@@ -70,15 +71,20 @@ def _lines(texts: DataFrame, min_words: int) -> DataFrame:
     return lines.withColumn("line", F.lower("line")).withColumn("hash", F.xxhash64("line"))
 
 
-def _sets(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``hash, set, size``: the distinct shingles at every character of the lines ``wanted`` by hash.
+def _wanted(lines: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The ``lines`` (``hash, line``) whose hash is among ``hashes``."""
+    hashes = stored(hashes)
+    return lines.select("hash", "line").join(few(hashes), "hash", "left_semi")
+
+
+def _sets(lines: DataFrame) -> DataFrame:
+    """``hash, set, size``: the distinct shingles at every character of each line.
 
     Shingles are held as 32-bit hashes. Two of the some hundred shingles of a pair of lines share one
     by chance once in tens of thousands of pairs, and then count as one shingle.
     """
-    lines = lines.select("hash", "line").join(few(stored(wanted)), "hash", "left_semi").dropDuplicates(["hash"])
     hashes = F.transform(_shingles(F.col("line"), _AT_CHARACTERS), lambda s: F.hash(s))
-    return stored(lines.select("hash", F.array_distinct(hashes).alias("set")).withColumn("size", F.size("set")))
+    return lines.select("hash", F.array_distinct(hashes).alias("set")).withColumn("size", F.size("set"))
 
 
 def _enough(shared: Column, size_a: Column, size_b: Column) -> Column:
@@ -105,12 +111,18 @@ def _may_be_similar(a: str, b: str) -> Column:
     return _enough(F.least(size_a, size_b), size_a, size_b) & _enough((size_a + size_b - differ) / 2, size_a, size_b)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The stored ``pairs`` (``a < b``, hashes of lines) whose shingles are similar enough."""
+def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored ``pairs`` (``a < b``, hashes of ``lines``) whose shingles are similar enough.
+
+    A set takes several times the room of its line, so only those of the lines in ``pairs`` are held, and no longer than this takes.
+    """
+    sets = stored(_sets(_wanted(lines, pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct())))
     pairs = few(pairs)
     one, other = (pairs.join(sets.select("hash", "set", "size").toDF(x, f"set_{x}", f"size_{x}"), x) for x in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return one.join(other, ["a", "b"]).where(_enough(shared, F.col("size_a"), F.col("size_b"))).select("a", "b")
+    found = stored(one.join(other, ["a", "b"]).where(_enough(shared, F.col("size_a"), F.col("size_b"))).select("a", "b"))
+    discard(sets)
+    return found
 
 
 def _pairs(found: DataFrame, a: str, b: str) -> DataFrame:
@@ -120,24 +132,28 @@ def _pairs(found: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _roots(lines: DataFrame, signatures: DataFrame) -> DataFrame:
-    """``node, root`` of the lines that are similar to a smaller one, directly or through others."""
+    """``node, root`` of the lines that are similar to a smaller one, directly or through others.
+
+    The stored ``signatures`` are deleted as soon as they have been read.
+    """
     bands = signatures.select("hash", F.explode("keys").alias("band")).where("band IS NOT NULL")
     groups = bands.groupBy("band").agg(F.min("hash").alias("least"), F.max("hash").alias("last")).where("least != last")
     shared = stored(groups.select("band"))
     met = stored(bands.join(few(shared, 1), "band").distinct())
+    discard(signatures)
     # The more lines a line meets in all its bands, the more typical it is of them.
     meets = met.join(met.groupBy("band").agg(F.count(F.lit(1)).alias("n")), "band").groupBy("hash").agg(
         F.sum("n").alias("meets"), F.collect_list("band").alias("bands"))
-    sets = _sets(lines, met.select("hash").distinct())
+    lines = stored(_wanted(lines, met.select("hash").distinct()).dropDuplicates(["hash"]), "zstd")
     one = F.struct("meets", "hash", "size", *[f"bits{i}" for i in range(SKETCH)]).alias("one")
-    known = stored(_sketches(sets).join(meets, "hash").select(one, "bands"))
+    known = stored(_sketches(_sets(lines)).join(meets, "hash").select(one, "bands"))
 
     members = known.select("one", "bands", F.explode("bands").alias("band"))
     centres = stored(members.groupBy("band").agg(F.max("one").alias("centre")))
     near = members.join(few(centres, SKETCH + 4), "band").where(
         (F.col("one.hash") != F.col("centre.hash")) & _may_be_similar("one", "centre"))
     tried = _pairs(near, "one", "centre")
-    links = stored(_similar(tried, sets))
+    links = _similar(tried, lines)
     roots = connected(links)
 
     # A band's centre has been compared with all others, so only these are left to compare.
@@ -155,8 +171,9 @@ def _roots(lines: DataFrame, signatures: DataFrame) -> DataFrame:
     # Lines that share several bands are compared in one of them.
     first = F.array_min(F.array_intersect("x_bands", "y_bands")) == F.col("band")
     pairs = _pairs(x.join(y, "band").where(apart & _may_be_similar("x", "y") & first), "x", "y")
-    joined = connected(links.unionByName(_similar(pairs, sets)))
-    discard(shared, met, sets, known, centres, tried, links, roots, tops, rest, pairs)
+    more = _similar(pairs, lines)
+    joined = connected(links.unionByName(more))
+    discard(shared, met, lines, known, centres, tried, links, roots, tops, rest, pairs, more)
     return joined
 
 
@@ -175,20 +192,21 @@ def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text
 
     hashed = _lines(texts, min_words)
     signatures = stored(_band_keys(hashed))
+    places = stored(signatures.drop("keys"))
     roots = _roots(hashed, signatures)
-    owners = stored(signatures.groupBy("hash").agg(F.min("doc").alias("owner"), F.count(F.lit(1)).alias("n")))
-    discard(signatures)
+    owners = stored(places.groupBy("hash").agg(F.min("doc").alias("owner"), F.count(F.lit(1)).alias("n")))
     # Lines that occur once and resemble no other are never looked at again.
     named = owners.join(
         roots.select(F.col("node").alias("hash"), "root"), "hash", "left").withColumn("root", F.coalesce("root", "hash"))
     groups = named.groupBy("root").agg(F.min("owner").alias("owner"), F.sum("n").alias("n")).where("n > 1").drop("n")
     shared = named.select("hash", "root").join(groups, "root")
 
-    found = hashed.select("row_key", "doc", "at", "hash").join(shared, "hash")
+    found = places.join(shared, "hash")
     by_group = found.groupBy("row_key", "root").agg(
         F.collect_set("at").alias("ats"), F.first(F.col("doc").eqNullSafe(F.col("owner"))).alias("owns"))
     drop = F.when(F.col("owns"), F.array_except("ats", F.array(F.array_min("ats")))).otherwise(F.col("ats"))
-    dropped = by_group.groupBy("row_key").agg(F.flatten(F.collect_list(drop)).alias("drop"))
+    dropped = stored(by_group.groupBy("row_key").agg(F.flatten(F.collect_list(drop)).alias("drop")))
+    discard(places, roots)
 
     gone = F.map_from_arrays(F.col("drop"), F.col("drop"))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.map_contains_key(gone, i)), "\n")

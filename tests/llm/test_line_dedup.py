@@ -127,3 +127,19 @@ def test_few_pairs_of_a_large_group_are_compared_by_their_shingles(spark, monkey
     got = run(spark, rows(*enumerate(lines)))
     assert [k for k, t, _ in got if not t] == [60]
     assert 1 <= sum(compared) < len(lines)
+
+
+def test_shingles_are_stored_only_for_lines_that_are_compared(spark, monkeypatch):
+    lines = spark.createDataFrame([(1, A), (2, A + "s"), (3, B), (4, B + "s")], "hash bigint, line string")
+    counts, stored = [], line_dedup.stored
+
+    def counted(df):
+        table = stored(df)
+        if "set" in table.columns:
+            counts.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    pairs = stored(spark.createDataFrame([(1, 2), (1, 1)], "a bigint, b bigint").where("a < b"))
+    assert [tuple(r) for r in line_dedup._similar(pairs, lines).collect()] == [(1, 2)]
+    assert counts == [2]
